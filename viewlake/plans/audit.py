@@ -89,8 +89,8 @@ HEADER_CONSISTENCY_SQL = (
     "count(*) FILTER (WHERE hc IS NULL OR hc <> sc) AS count_mismatch, "
     "count(*) FILTER (WHERE hu IS NULL OR hu <> CAST(floor(su / 5.0) AS BIGINT)) AS uniques_mismatch FROM ("
     "SELECT repo, stats.count AS hc, stats.uniques AS hu, "
-    "coalesce(list_sum(list_transform(stats.views, e -> coalesce(e.count, 0))), 0) AS sc, "
-    "coalesce(list_sum(list_transform(stats.views, e -> coalesce(e.uniques, 0))), 0) AS su "
+    "coalesce(list_sum(list_transform(stats.views, lambda e: coalesce(e.count, 0))), 0) AS sc, "
+    "coalesce(list_sum(list_transform(stats.views, lambda e: coalesce(e.uniques, 0))), 0) AS su "
     "FROM traffic_snapshots WHERE stats IS NOT NULL) GROUP BY repo"
 )
 
