@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# The file stream source ignores files whose modification time is older than
+# this, measured from the newest file seen; late files must never be ignored.
+MAX_FILE_AGE = "36500d"
+
+
 def traffic_glob(root: str, area: str = "landing/traffic") -> str:
     """A glob naming every repo folder ``<root>/<area>/<owner>/<name>``, hidden-looking ones too.
 
@@ -68,10 +73,29 @@ def stream_landing_files(spark: SparkSession, root: str, area: str = "landing/tr
     so a restart continues where it stopped. Files must arrive by being
     written once (or moved in), not rewritten in place.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(traffic_glob(root, area)).select(
         "value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("arrived_at")
     )
     return lines_of_files(files, root)
+
+
+def stream_line_records(spark: SparkSession, uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Line records (``file_uri, line_no, text, arrived_at``) arriving as Parquet files below ``uri``.
+
+    For collectors that deliver the landing zone already split into numbered
+    lines; each arriving file is read once, restarts included.
+    """
+    from viewlake.schemas import LANDING_LINE
+
+    reader = spark.readStream.schema(LANDING_LINE).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(uri)
