@@ -91,3 +91,19 @@ def merge_max(base: DataFrame, new: DataFrame) -> DataFrame:
     )
     updated = F.coalesce(F.col("in_new") & raised, F.lit(False))
     return j.select(repo, date, count.alias("count"), uniques.alias("uniques"), updated.alias("updated"))
+
+
+def combine_sources(tagged: DataFrame) -> DataFrame:
+    """Daily rows of several sources (repo, date, count, uniques, source) merged per (repo, date).
+
+    count and uniques are independent maxima; source names the one source of
+    a key, or 'several'. Each source's rows are combined map-side first, so
+    the one shuffle carries at most one row per key, task and source.
+    """
+    agg = tagged.groupBy("repo", "date").agg(
+        F.max("count").alias("count"),
+        F.max("uniques").alias("uniques"),
+        F.collect_set("source").alias("sources"),
+    )
+    source = F.when(F.size("sources") == 1, F.col("sources")[0]).otherwise(F.lit("several"))
+    return agg.select("repo", "date", "count", "uniques", source.alias("source"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.operators import curate, landing
-from viewlake.plans.sqlparts import day_sql
+from viewlake.plans.series import CURRENT_SERIES
+from viewlake.plans.sqlparts import DAILY, day_sql
 from viewlake.session import scratch_dir
 from viewlake.sources.files import replace_parquet
 from viewlake.sources.tables import snapshot_lines
@@ -131,3 +132,32 @@ CURATE_RAW_LINES_SQL = (
     f"SELECT repo, {day_sql('timestamp')} AS date, max(count) AS count, max(uniques) AS uniques "
     f"FROM ({_RAW_OBSERVATIONS_SQL}) GROUP BY ALL"
 )
+
+
+def curate_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot feed, landing zone and exported series combined into one daily table with each row's source.
+
+    The snapshot and landing observations enter the final aggregate
+    unaggregated, so the combination costs one shuffle on (repo, date) beside
+    the one that picks the current exported rows.
+    """
+    from pyspark.sql import functions as F
+
+    from viewlake.operators import series as series_ops
+    from viewlake.sources.tables import daily_series, traffic_snapshots
+
+    snap = curate.dated_observations(traffic_snapshots(spark, folder)).withColumn("source", F.lit("snapshots"))
+    raw = landing.snapshots(landing.traffic_files_only(snapshot_lines(spark, folder)))
+    land = curate.dated_observations(raw).withColumn("source", F.lit("landing"))
+    export = series_ops.current_values(daily_series(spark, folder)).withColumn("source", F.lit("export"))
+    combined = curate.combine_sources(snap.unionByName(land).unionByName(export))
+    return replace_parquet(combined, scratch_dir(spark, "all-feeds"))
+
+
+CURATE_ALL_FEEDS_SQL = (
+    "SELECT repo, date, max(count) AS count, max(uniques) AS uniques, "
+    "CASE WHEN count(DISTINCT source) = 1 THEN min(source) ELSE 'several' END AS source FROM ("
+    f"SELECT *, 'snapshots' AS source FROM ({DAILY}) UNION ALL "
+    f"SELECT *, 'landing' AS source FROM ({CURATE_RAW_LINES_SQL}) UNION ALL "
+    f"SELECT repo, date, count, uniques, 'export' AS source FROM ({CURRENT_SERIES})) GROUP BY ALL"
+)
