@@ -60,26 +60,51 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters Python's str.strip() removes: ASCII white space and the Unicode
+# space separators, line and paragraph separators.
+WHITE_SPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+BOM = "\ufeff"
+
+
 def clean_text(text: str | Column = "text") -> Column:
     """The line without a leading byte-order mark and surrounding white space."""
-    no_bom = F.regexp_replace(_col(text), r"^\uFEFF", "")
-    return F.regexp_replace(no_bom, r"(?U)^\s+|\s+$", "")
+    t = _col(text)
+    no_bom = F.when(t.startswith(BOM), F.substring(t, 2, 1 << 30)).otherwise(t)
+    return F.trim(no_bom, F.lit(WHITE_SPACE))
 
 
 def is_json_value(clean: Column) -> Column:
-    """True when the text is exactly one complete JSON value."""
+    """True when the text is exactly one complete JSON value (slower; converts the value to text)."""
     wrapped = F.from_json(F.concat(F.lit("["), clean, F.lit("]")), T.ArrayType(T.StringType()), JSON_OPTIONS)
     return F.coalesce(F.size(wrapped) == 1, F.lit(False))
 
 
+def is_json_object(clean: Column) -> Column:
+    """True when the text is exactly one complete JSON object.
+
+    Parsing into an array of empty structs makes the parser check the syntax
+    of the whole line and skip every member without converting it.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), clean, F.lit("]")), T.ArrayType(T.StructType([])), JSON_OPTIONS)
+    return F.coalesce((F.size(wrapped) == 1) & wrapped[0].isNotNull(), F.lit(False))
+
+
 def line_reason(text: str | Column = "text") -> Column:
-    """Why a line is unusable: 'blank', 'malformed' or 'not_object'; null for a usable line."""
+    """Why a line is unusable: 'blank', 'malformed' or 'not_object'; null for a usable line.
+
+    The slower test that tells a non-object value from malformed text runs
+    only for lines that are not an object.
+    """
     c = clean_text(text)
-    valid = is_json_value(c)
     return (
         F.when(c == "", F.lit("blank"))
-        .when(~valid, F.lit("malformed"))
-        .when(~c.startswith("{"), F.lit("not_object"))
+        .when(is_json_object(c), F.lit(None).cast("string"))
+        .when(is_json_value(c), F.lit("not_object"))
+        .otherwise(F.lit("malformed"))
     )
 
 
