@@ -1,5 +1,5 @@
 """Queries over the traffic tables: each takes ``(spark, folder)`` and returns a DataFrame.
 
-``folder`` holds the tables as ``<name>.parquet``. The reference SQL beside a
+``folder`` holds the tables as ``<name>.parquet``. The DuckDB statement beside a
 query states the same result in DuckDB over views named after the tables.
 """

@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference SQL of the queries."""
+"""DuckDB expressions shared by the statements that state the queries' results."""
 
 
 def day_sql(text: str) -> str:
