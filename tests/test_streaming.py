@@ -46,3 +46,15 @@ def test_landing_streams_match_batch(spark, data_dir, workdir):
     again = spark.read.parquet(f"{workdir}/records/b")
     expected = landing.quarantined(lines).unionByName(landing.quarantined(again))
     assert table(spark.read.parquet(quarantine)) == table(expected)
+
+
+def test_month_partitioned_refresh_equals_batch(spark, data_dir, workdir):
+    snaps = traffic_snapshots(spark, f"{data_dir}/sf0.001")
+    snaps.repartition(3).write.json(f"{workdir}/files")
+    files = sorted(f for f in os.listdir(f"{workdir}/files") if f.endswith(".json"))
+    os.makedirs(f"{workdir}/in")
+    for f in files:
+        shutil.copy(f"{workdir}/files/{f}", f"{workdir}/in/{f}")
+        run(refresh.start_incremental_refresh(spark, f"{workdir}/in", f"{workdir}/daily", f"{workdir}/ckpt", by_month=True))
+    got = spark.read.parquet(f"{workdir}/daily").drop("month")
+    assert table(got) == table(curate.daily_metrics(snaps))

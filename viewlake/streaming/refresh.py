@@ -23,9 +23,21 @@ from viewlake.sources.files import path_exists, replace_parquet
 from viewlake.sources.landing import MAX_FILE_AGE, stream_landing_files
 
 
-def merge_into(table_uri: str, batch_daily: DataFrame) -> DataFrame:
-    """Merges a batch's daily metrics into the Parquet table (created on first use) and republishes it."""
+def merge_into(table_uri: str, batch_daily: DataFrame, by_month: bool = False) -> DataFrame:
+    """Merges a batch's daily metrics into the Parquet table (created on first use) and republishes it.
+
+    With ``by_month`` the table is partitioned by the month of ``date`` and a
+    batch rewrites only the months it touches, so the cost of a batch follows
+    the batch, not the table.
+    """
+    from viewlake.plans.jobs import refresh_months, write_by_month
+
     spark = batch_daily.sparkSession
+    if by_month:
+        if path_exists(spark, table_uri):
+            refresh_months(table_uri, batch_daily)
+            return spark.read.parquet(table_uri)
+        return write_by_month(batch_daily, table_uri)
     if path_exists(spark, table_uri):
         merged = curate.merge_max(spark.read.parquet(table_uri), batch_daily).drop("updated")
     else:
@@ -55,11 +67,16 @@ def start_incremental_refresh(
     checkpoint_uri: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    by_month: bool = False,
 ) -> StreamingQuery:
-    """Keeps the daily metrics table at ``table_uri`` current with the snapshot files below ``input_uri``."""
+    """Keeps the daily metrics table at ``table_uri`` current with the snapshot files below ``input_uri``.
+
+    ``by_month`` keeps the table partitioned by month and rewrites only the
+    months each batch touches (see :func:`merge_into`).
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table_uri, curate.daily_metrics(batch))
+        merge_into(table_uri, curate.daily_metrics(batch), by_month)
 
     return _start(snapshot_stream(spark, input_uri, max_files_per_trigger), handle, checkpoint_uri, available_now)
 
@@ -94,11 +111,12 @@ def start_landing_refresh(
     checkpoint_uri: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    by_month: bool = False,
 ) -> StreamingQuery:
     """Keeps daily metrics current from landing-zone files below ``<root>/landing/traffic``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table_uri, curate.daily_metrics(landing.snapshots(batch)))
+        merge_into(table_uri, curate.daily_metrics(landing.snapshots(batch)), by_month)
 
     stream = stream_landing_files(spark, root, "landing/traffic", max_files_per_trigger)
     return _start(stream, handle, checkpoint_uri, available_now)
