@@ -281,6 +281,53 @@ def settle_lag(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def revision_drift_by_age(snapshots: DataFrame) -> DataFrame:
+    """Per repo and age in days: how far the values known at that age still are from the settled values.
+
+    A repo day's age in a snapshot is the capture day minus the day (future
+    observations, with a negative age, are left out). The value known at age
+    ``a`` is the largest reported at any age up to ``a``; the settled value is
+    the largest ever reported, as curation keeps it. For every age the report
+    counts the repo days observed then, how many already carried their settled
+    count and uniques, and the summed and largest shortfall (settled minus
+    known; pairs with a null side count as not settled and add no shortfall).
+    The drop of the shortfall with age sizes how long late revisions matter.
+
+    Elements are reduced to one row per (repo, day, age) before anything is
+    shuffled, so repeated captures of a day collapse map-side; the running
+    and total maxima then work on at most one row per age and repo day.
+    """
+    s = snapshots.select("repo", capture_day().alias("cd"), "stats").where(F.col("repo").isNotNull() & F.col("cd").isNotNull())
+    e = elements(s, "repo", "cd").select(
+        "repo",
+        day_of("e.timestamp").alias("date"),
+        F.datediff(F.col("cd"), day_of("e.timestamp")).alias("age"),
+        F.col("e.count").alias("count"),
+        F.col("e.uniques").alias("uniques"),
+    ).where(F.col("age") >= 0)
+    at_age = e.groupBy("repo", "date", "age").agg(F.max("count").alias("count"), F.max("uniques").alias("uniques"))
+    by_age = Window.partitionBy("repo", "date").orderBy("age")
+    known = by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    drift = at_age.select(
+        "repo",
+        "age",
+        (F.max("count").over(whole) - F.max("count").over(known)).alias("count_gap"),
+        (F.max("uniques").over(whole) - F.max("uniques").over(known)).alias("uniques_gap"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return drift.groupBy("repo", "age").agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        F.count_if(F.col("count_gap") == 0).cast("bigint").alias("count_settled_days"),
+        F.coalesce(F.sum("count_gap"), zero).cast("bigint").alias("count_shortfall"),
+        F.max("count_gap").cast("bigint").alias("max_count_shortfall"),
+        F.count_if(F.col("uniques_gap") == 0).cast("bigint").alias("uniques_settled_days"),
+        F.coalesce(F.sum("uniques_gap"), zero).cast("bigint").alias("uniques_shortfall"),
+        F.max("uniques_gap").cast("bigint").alias("max_uniques_shortfall"),
+    ).select("repo", F.col("age").cast("bigint").alias("age"), "days", "count_settled_days", "count_shortfall",
+             "max_count_shortfall", "uniques_settled_days", "uniques_shortfall", "max_uniques_shortfall")
+
+
 def observation_lag(snapshots: DataFrame) -> DataFrame:
     """How many observations (and snapshots) lie each number of days before capture."""
     cd = capture_day()

@@ -180,6 +180,29 @@ SETTLE_LAG_SQL = (
 )
 
 
+def revision_drift_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repo and capture age: repo days already settled and the shortfall still to come."""
+    return audit.revision_drift_by_age(traffic_snapshots(spark, folder))
+
+
+REVISION_DRIFT_BY_AGE_SQL = (
+    f"WITH e AS (SELECT repo, {day_sql('e.timestamp')} AS date, "
+    f"datediff('day', {day_sql('e.timestamp')}, CAST({capture_time_sql()} AS DATE)) AS age, "
+    "e.count AS count, e.uniques AS uniques FROM (SELECT *, unnest(stats.views) AS e FROM traffic_snapshots) "
+    f"WHERE repo IS NOT NULL AND {capture_time_sql()} IS NOT NULL), "
+    "a AS (SELECT repo, date, age, max(count) AS count, max(uniques) AS uniques FROM e WHERE age >= 0 GROUP BY ALL), "
+    "g AS (SELECT a.repo, a.age, "
+    "(SELECT max(b.count) FROM a b WHERE b.repo = a.repo AND b.date = a.date) - "
+    "(SELECT max(b.count) FROM a b WHERE b.repo = a.repo AND b.date = a.date AND b.age <= a.age) AS count_gap, "
+    "(SELECT max(b.uniques) FROM a b WHERE b.repo = a.repo AND b.date = a.date) - "
+    "(SELECT max(b.uniques) FROM a b WHERE b.repo = a.repo AND b.date = a.date AND b.age <= a.age) AS uniques_gap FROM a) "
+    "SELECT repo, CAST(age AS BIGINT) AS age, count(*) AS days, count_if(count_gap = 0) AS count_settled_days, "
+    "CAST(coalesce(sum(count_gap), 0) AS BIGINT) AS count_shortfall, max(count_gap) AS max_count_shortfall, "
+    "count_if(uniques_gap = 0) AS uniques_settled_days, CAST(coalesce(sum(uniques_gap), 0) AS BIGINT) AS uniques_shortfall, "
+    "max(uniques_gap) AS max_uniques_shortfall FROM g GROUP BY repo, age"
+)
+
+
 def observation_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of observation lags behind their capture day."""
     return audit.observation_lag(traffic_snapshots(spark, folder))
