@@ -196,9 +196,9 @@ REVISION_DRIFT_BY_AGE_SQL = (
     "(SELECT max(b.count) FROM a b WHERE b.repo = a.repo AND b.date = a.date AND b.age <= a.age) AS count_gap, "
     "(SELECT max(b.uniques) FROM a b WHERE b.repo = a.repo AND b.date = a.date) - "
     "(SELECT max(b.uniques) FROM a b WHERE b.repo = a.repo AND b.date = a.date AND b.age <= a.age) AS uniques_gap FROM a) "
-    "SELECT repo, CAST(age AS BIGINT) AS age, count(*) AS days, count_if(count_gap = 0) AS count_settled_days, "
+    "SELECT repo, CAST(age AS BIGINT) AS age, count(*) AS days, count(*) FILTER (WHERE count_gap = 0) AS count_settled_days, "
     "CAST(coalesce(sum(count_gap), 0) AS BIGINT) AS count_shortfall, max(count_gap) AS max_count_shortfall, "
-    "count_if(uniques_gap = 0) AS uniques_settled_days, CAST(coalesce(sum(uniques_gap), 0) AS BIGINT) AS uniques_shortfall, "
+    "count(*) FILTER (WHERE uniques_gap = 0) AS uniques_settled_days, CAST(coalesce(sum(uniques_gap), 0) AS BIGINT) AS uniques_shortfall, "
     "max(uniques_gap) AS max_uniques_shortfall FROM g GROUP BY repo, age"
 )
 
