@@ -8,7 +8,8 @@ equal windows thus meet in the same group. Neighbouring windows of one group tra
 string. Where a group holds more than one occurrence, its strings are put into a suffix
 array in two stages (suffixes smaller than their successors are sorted, all others follow
 from a scan of the buckets), and neighbours in the array with a common prefix of ``length``
-bytes are repeats. Of equal strings two copies are sorted: more cannot change the result.
+bytes are repeats. Equal strings are sorted once, as an entry that stands for all of them and so
+shares its whole length with another.
 """
 
 from __future__ import annotations
@@ -91,16 +92,37 @@ class _Strings:
             yield text, first + begin - offsets[text], end - first, grams[owner[first]], content
 
 
+def _eight_bytes(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    padded = np.append(text, np.zeros(7, dtype=np.uint8))
+    value = np.zeros(len(text), dtype=np.uint64)
+    for i in range(8):
+        value = value << np.uint64(8) | padded[i : i + len(text)]
+    return value
+
+
+def _sorted_directly(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+    """``places`` by the ``depth`` bytes that follow: all by their first eight, then those that tie by the rest."""
+    first = _eight_bytes(text)[places]
+    order = np.argsort(first, kind="stable")
+    first, places = first[order], places[order]
+    cuts = np.append(np.flatnonzero(np.append(True, first[1:] != first[:-1])), len(places))
+    tied = np.flatnonzero(np.diff(cuts) > 1)
+    data, result = text.tobytes(), places.tolist()
+    for a, b in zip(cuts[tied].tolist(), cuts[tied + 1].tolist(), strict=True):
+        result[a:b] = sorted(result[a:b], key=lambda i: data[i + 8 : i + depth])
+    return np.array(result, dtype=np.int64)
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """The places of ``text`` in the order of the suffixes that begin there, compared over ``depth`` bytes at least."""
     n = len(text)
-    data = text.tobytes()
     # A suffix is smaller than its successor if the next different byte is larger; the end counts as smallest.
     differs = np.append(text[1:] != text[:-1], True)
     following = np.minimum.accumulate(np.where(differs, np.arange(n), n)[::-1])[::-1]
     smaller = np.append(text, 0)[following + 1] > text
     smaller[following == n - 1] = False
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i : i + depth]), dtype=np.int64)
+    direct = _sorted_directly(text, np.flatnonzero(smaller), depth)
     starts = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[text[-1]].append(np.array([n - 1]))
@@ -119,36 +141,40 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         before = before[text[before] > byte]
         before = before[np.argsort(text[before], kind="stable")]
         cuts = np.searchsorted(text[before], np.arange(257))
-        for larger in np.unique(text[before]):
+        for larger in np.unique(text[before]).tolist():
             induced[larger].append(before[cuts[larger] : cuts[larger + 1]])
     return np.concatenate(order)
 
 
-def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
-    """For each string, the places from which ``length`` bytes also occur elsewhere in the strings."""
+def repeated_starts(strings: list[bytes], copies: list[int], length: int) -> list[np.ndarray]:
+    """For each string, the places from which ``length`` bytes also occur elsewhere, in a copy of the string or another place."""
     text = np.frombuffer(b"\xff".join(strings) + b"\xff", dtype=np.uint8)
     sizes = np.array([len(s) for s in strings])
     begins = np.cumsum(sizes + 1) - sizes - 1
     whole = np.zeros(len(text), dtype=bool)
-    for b, size in zip(begins, sizes, strict=True):
+    repeated = np.zeros(len(text), dtype=bool)
+    for b, size, n in zip(begins, sizes, copies, strict=True):
         whole[b : b + size - length + 1] = True
+        repeated[b : b + size - length + 1] = n > 1
     order = suffix_order(text, length)
     order = order[whole[order]]
-    repeated = np.zeros(len(text), dtype=bool)
     windows = np.lib.stride_tricks.sliding_window_view(text, length)
-    for i in range(0, len(order) - 1, 1 << 14):
-        part = windows[order[i : i + (1 << 14) + 1]]
-        equal = np.flatnonzero((part[1:] == part[:-1]).all(axis=1)) + i
-        repeated[order[equal]] = repeated[order[equal + 1]] = True
+    # Most neighbours differ at either end of their windows or are known repeats; only the others are compared in full.
+    ends, one, other = _eight_bytes(text), order[:-1], order[1:]
+    far = max(0, length - 8)
+    likely = np.flatnonzero((ends[one + far] == ends[other + far]) & ~(repeated[one] & repeated[other])) if length >= 8 else np.arange(len(one))
+    for i in range(0, len(likely), 1 << 14):
+        a, b = one[likely[i : i + (1 << 14)]], other[likely[i : i + (1 << 14)]]
+        equal = (windows[a] == windows[b]).all(axis=1)
+        repeated[a[equal]] = repeated[b[equal]] = True
     return [np.flatnonzero(repeated[b : b + size]) for b, size in zip(begins, sizes, strict=True)]
 
 
 def _find_repeats(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sort(rows: list[tuple]) -> pa.RecordBatch:
-            strings = [r[4] for r in rows] + [r[4] for r in rows if r[3] > 1]
             found = []
-            for (gram, string, size, _, _), starts in zip(rows, repeated_starts(strings, length), strict=False):
+            for (gram, string, size, _, _), starts in zip(rows, repeated_starts([r[4] for r in rows], [r[3] for r in rows], length), strict=True):
                 if len(starts):
                     gaps = np.flatnonzero(np.diff(starts) > 1)
                     firsts, lasts = starts[np.append(0, gaps + 1)], starts[np.append(gaps, len(starts) - 1)] + length
@@ -186,12 +212,12 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> D
 
     # Copies of a text have the same spans, so they are counted and looked at once.
     places = stage_table(texts.mapInArrow(cut, WINDOWS).groupBy("text_id", "start", "bytes", "gram", "string").count(), "passages")
-    strings = places.groupBy("gram", "string", "bytes").agg(F.sum("count").alias("n"), F.min("text_id").alias("text_id"), F.min_by("start", "text_id").alias("start"))
-    shared = places.groupBy("gram").agg(F.sum("count").alias("total")).where("total > 1").select("gram")
-    wanted = strings.join(shared, "gram")
+    grams = places.groupBy("gram").agg(F.sum("count").alias("total")).where("total > 1").select("gram")
+    shared = stage_table(places.join(grams, "gram"), "shared-passages")
+    wanted = shared.groupBy("gram", "string", "bytes").agg(F.sum("count").alias("n"), F.min("text_id").alias("text_id"), F.min_by("start", "text_id").alias("start"))
     content = texts.dropDuplicates(["text_id"]).join(wanted, "text_id").select("gram", "string", "bytes", "n", F.expr("substring(cast(text as binary), start + 1, bytes)").alias("content"))
     repeats = content.repartition("gram").sortWithinPartitions("gram").mapInArrow(_find_repeats(length), REPEATS)
-    return places.join(repeats, ["gram", "string", "bytes"]).groupBy("text_id").agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("spans"))
+    return shared.join(repeats, ["gram", "string", "bytes"]).groupBy("text_id").agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("spans"))
 
 
 CUT = T.StructType([T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
