@@ -101,24 +101,14 @@ def _bands(text: Column) -> Column:
     return bands.asNondeterministic()(text)
 
 
-@F.arrow_udf(returnType=T.BinaryType())
+@F.arrow_udf(returnType=T.ArrayType(T.LongType()))
 def _shingle_set(batch: pa.Array) -> pa.Array:
-    sets: list[bytes] = []
+    sets = [pa.array([], pa.list_(pa.int64()))]
     for texts in row_blocks(batch):
         elements, owner = shingles(texts)
-        cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-        sets += [elements[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-    return pa.array(sets, pa.binary())
-
-
-@F.arrow_udf(returnType=T.DoubleType())
-def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    values = []
-    for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        values.append(both / max(1, len(x) + len(y) - both))
-    return pa.array(values, pa.float64())
+        cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
+        sets.append(pa.ListArray.from_arrays(pa.array(cuts), pa.array(elements.view(np.int64))))
+    return pa.concat_arrays(sets)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -139,9 +129,44 @@ def connected(links: DataFrame) -> DataFrame:
         labels = following
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair (``a``, ``b``) with its number of common shingles (``both``) and whether the texts are ``similar``."""
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").where(_similarity("a_set", "b_set") >= SIMILARITY).select("a", "b")
+    counted = pairs.join(left, "a").join(right, "b").select("a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("both"), (F.size("a_set") + F.size("b_set")).alias("sizes"))
+    return counted.select("a", "b", "both", (F.col("both") >= _needed(F.col("sizes"))).alias("similar"))
+
+
+def _needed(sizes: Column) -> Column:
+    """How many shingles two texts with ``sizes`` shingles together must have in common to be similar."""
+    return SIMILARITY / (1 + SIMILARITY) * sizes - 1e-6
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return _compared(pairs, sets).where("similar").select("a", "b")
+
+
+def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The bands that hold texts of several classes, with their members and the class of each."""
+    placed = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
+    return stage_table(placed.join(mixed, "band"), "undecided-bands")
+
+
+def _with_familiarity(undecided: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds how many shingles each text has (``size``), and how many of them any other undecided text has (``known``).
+
+    A text similar to another shares at least ``SIMILARITY`` / (1 + ``SIMILARITY``) of both sizes with it.
+    Members that know fewer of their shingles from others than that, for the smallest text in
+    the band, resemble none and are left out.
+    """
+    own = sets.join(undecided.select("id").distinct(), "id", "left_semi")
+    single = own.select("id", F.explode("shingles").alias("shingle"))
+    common = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    known = single.join(common, "shingle").groupBy("id").agg(F.count("*").alias("known"))
+    rows = undecided.join(own.select("id", F.size("shingles").alias("size")).join(known, "id"), "id")
+    smallest = rows.groupBy("band").agg(F.min("size").alias("least"))
+    other = F.greatest(F.col("least"), SIMILARITY * F.col("size"))
+    return rows.join(smallest, "band").where(F.col("known") >= _needed(F.col("size") + other)).select("band", "id", "label", "size", "known")
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,9 +176,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     classes are what links connect. Null and wordless texts resemble nothing and form
     classes of their own. Texts are known by 64-bit hashes.
 
-    Within a band, all texts are first compared with the smallest one. Only where a band
-    still holds several classes are members of different classes compared with each other,
-    so a large group of copies never gives all its pairs and yet no link is lost.
+    Within a band, all texts are first compared with one of them, and where several classes
+    remain, with the one that has the fewest shingles of its own, such as the original of many
+    edited copies. Only members of classes that remain even then are compared with each
+    other. So a large group never gives all its pairs, and yet no link is lost.
     """
     has_words = F.col(text).rlike(r"[^\x20\x09-\x0D]")
     rows = docs.select(F.col(key).alias("key"), F.when(has_words, F.xxhash64(text)).alias("id"), F.col(text).alias("text"))
@@ -164,15 +190,22 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     members = stage_table(buckets.join(shared, "band"), "shared-bands")
     involved = members.select("id").distinct()
     sets = stage_table(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", _shingle_set("text").alias("shingles")), "shingles")
-    links = stage_table(_verified(members.where("id != a").select("a", F.col("id").alias("b")).distinct(), sets), "similar")
-    first = connected(links)
-
-    placed = members.select("band", "id").join(first, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
-    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
-    open_members = stage_table(placed.join(mixed, "band"), "open-bands")
-    others = open_members.select("band", F.col("id").alias("b"), F.col("label").alias("b_label"))
-    pairs = open_members.withColumnRenamed("id", "a").join(others, "band").where("label < b_label").select("a", "b").distinct()
-    labels = connected(links.union(_verified(pairs, sets)))
+    links = stage_table(_similar(members.where("id != a").select("a", F.col("id").alias("b")).distinct(), sets), "similar")
+
+    familiar = stage_table(_with_familiarity(_undecided(members.select("band", "id"), connected(links)), sets), "familiar")
+    centres = familiar.groupBy("band").agg(F.max_by(F.struct("id", "label"), F.struct(F.col("known") / F.col("size"), "id")).alias("centre"))
+    spokes = familiar.join(centres, "band").select("band", F.col("centre.id").alias("a"), F.col("id").alias("b"), "size", "known")
+    compared = stage_table(_compared(spokes.select("a", "b").distinct(), sets), "compared")
+    links = stage_table(links.union(compared.where("similar and a != b").select("a", "b")), "similar")
+
+    # Two texts share no more of the centre than either has of it, and no more beyond it than others know of either.
+    described = spokes.join(compared, ["a", "b"]).select("band", F.col("b").alias("id"), F.struct("size", F.col("both").alias("inside"), (F.col("known") - F.col("both")).alias("beyond")).alias("of"))
+    rest = _undecided(described, connected(links))
+    other = rest.select("band", F.col("id").alias("b"), F.col("label").alias("b_label"), F.col("of").alias("b_of"))
+    most = F.least("of.inside", "b_of.inside") + F.least("of.beyond", "b_of.beyond")
+    possible = (F.col("label") < F.col("b_label")) & (most >= _needed(F.col("of.size") + F.col("b_of.size")))
+    pairs = rest.withColumnRenamed("id", "a").join(other, ["band"]).where(possible).select("a", "b").distinct()
+    labels = connected(links.union(_similar(pairs, sets)))
 
     smallest = rows.where("id is not null").groupBy("id").agg(F.min("key").alias("key"))
     labelled = smallest.join(labels, "id", "left").select("id", "key", F.coalesce("label", "id").alias("label"))

@@ -30,7 +30,11 @@ END = np.uint64(0x0123456789ABCDEF)
 LOW = np.uint64(0xFFFFFFFF)
 BITS = np.uint64(32)
 # Tokens that a task counts before it passes the counts on.
-FLUSH_TOKENS = 1 << 22
+FLUSH_TOKENS = 1 << 19
+# A task merges one shard at a time, so more shards than partitions lower its memory.
+SHARDS_PER_PARTITION = 4
+# Text that is scored at once; a worker needs about a hundred times as much memory as this.
+SCORED_BYTES = 1 << 19
 # Vocabulary entries that one task gathers the statistics of.
 BLOCK_WORDS = 1 << 18
 
@@ -99,8 +103,8 @@ def _counter(keys_of: Callable[[pa.Array], np.ndarray], spread: Callable[[np.nda
 
 
 def _merged(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = [unpack(x, True) for x in part["keys"].to_pylist()]
-    counts = [unpack(x, False) for x in part["counts"].to_pylist()]
+    keys = [unpack(x.as_buffer(), True) for x in part["keys"]]
+    counts = [unpack(x.as_buffer(), False) for x in part["counts"]]
     return _summed(np.concatenate(keys), np.concatenate(counts))
 
 
@@ -243,11 +247,11 @@ def _count_words(texts: DataFrame, folder: str, shards: int) -> Vocabulary:
 def fit_pair_model(texts: DataFrame, text: str = "text") -> PairModel:
     """Counts all words and word pairs of ``texts`` and writes the model to the shared scratch folder.
 
-    There are as many shards as the session has shuffle partitions. Null and empty texts
+    The number of shards follows the session's shuffle partitions. Null and empty texts
     consist of their end token. Without any text every token is unknown.
     """
     spark = texts.sparkSession
-    folder, shards = scratch_dir(spark, "pair-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, shards = scratch_dir(spark, "pair-model"), SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = texts.select(F.col(text).alias("text"))
     vocabulary = _count_words(rows, folder, shards)
 
@@ -310,7 +314,7 @@ def text_score(text: Column, model: PairModel) -> Column:
     @F.arrow_udf(returnType=SCORES)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [model.score(block) for block in row_blocks(batch)]
+            parts = [model.score(block) for block in row_blocks(batch, SCORED_BYTES)]
             columns = {name: np.concatenate([p[name] for p in parts]) for name in ("n_tokens", "n_known", "base_score", "score")} if parts else {}
             names = list(columns) or ["n_tokens", "n_known", "base_score", "score"]
             arrays = [pa.array(columns[name]) if parts else pa.array([], pa.int64() if name.startswith("n_") else pa.float64()) for name in names]
