@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A day text: yyyy-M-d at the start, then the end, or 'T' or a space and anything.
-DAY_PREFIX_PATTERN = r"(?s)^\d{4}-\d{1,2}-\d{1,2}([T ].*)?$"
+DAY_PREFIX_PATTERN = r"(?s)^\d{4}-\d{1,2}-\d{1,2}([T ].*)?\z"
 # A whole-text date: yyyy-M-d and nothing else.
-STRICT_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+STRICT_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 # Capture times as the collector writes them.
-ISO_MICROS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}$"
-SECONDS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ISO_MICROS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}\z"
+SECONDS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DAY_FORMAT = "yyyy-MM-dd"
@@ -54,14 +54,14 @@ def iso_local_time(text: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.ffffff`` read as a zone-free timestamp, or null."""
     t = _col(text)
     ok = t.rlike(ISO_MICROS_PATTERN) & _valid_clock(t)
-    return F.when(ok, F.to_timestamp_ntz(t, F.lit(ISO_MICROS_FORMAT)))
+    return F.when(ok, t.try_cast("timestamp_ntz"))
 
 
 def seconds_local_time(text: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as a zone-free timestamp, or null."""
     t = _col(text)
     ok = t.rlike(SECONDS_PATTERN) & _valid_clock(t)
-    return F.when(ok, F.to_timestamp_ntz(t, F.lit(SECONDS_FORMAT)))
+    return F.when(ok, t.try_cast("timestamp_ntz"))
 
 
 def capture_time(utcisonow: str | Column = "utcisonow", timestamp: str | Column = "timestamp") -> Column:

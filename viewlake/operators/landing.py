@@ -22,7 +22,7 @@ TRAFFIC_PREFIX = "landing/traffic/"
 STAGING_PREFIX = "landing/_staging/"
 
 # Strict JSON: no single-quoted strings (the reader's default allows them).
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 # The raw record with every scalar read as text, so numbers written as strings or
 # with a fraction survive parsing and are converted by :func:`as_integer`.
@@ -53,7 +53,7 @@ RAW_RECORD = T.StructType(
 )
 
 # An integer, optionally written with a zero fraction (12, -1, 12.0).
-INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
+INTEGER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE]\+?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -73,14 +73,20 @@ BOM = "\ufeff"
 def clean_text(text: str | Column = "text") -> Column:
     """The line without a leading byte-order mark and surrounding white space."""
     t = _col(text)
-    no_bom = F.when(t.startswith(BOM), F.substring(t, 2, 1 << 30)).otherwise(t)
+    no_bom = F.when(t.startswith(BOM), F.substr(t, F.lit(2))).otherwise(t)
     return F.trim(no_bom, F.lit(WHITE_SPACE))
 
 
 def is_json_value(clean: Column) -> Column:
     """True when the text is exactly one complete JSON value (slower; converts the value to text)."""
     wrapped = F.from_json(F.concat(F.lit("["), clean, F.lit("]")), T.ArrayType(T.StringType()), JSON_OPTIONS)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    member = _as_member(clean, T.StringType())
+    return F.coalesce((F.size(wrapped) == 1) & (member.isNotNull() | (clean == "null")), F.lit(False))
+
+
+def _as_member(clean: Column, kind: T.DataType) -> Column:
+    """The text read as the only member of an object: a stray closing bracket, which ends an array early, breaks it."""
+    return F.from_json(F.concat(F.lit('{"v":'), clean, F.lit("}")), T.StructType([T.StructField("v", kind)]), JSON_OPTIONS)["v"]
 
 
 def is_json_object(clean: Column) -> Column:
@@ -90,7 +96,7 @@ def is_json_object(clean: Column) -> Column:
     of the whole line and skip every member without converting it.
     """
     wrapped = F.from_json(F.concat(F.lit("["), clean, F.lit("]")), T.ArrayType(T.StructType([])), JSON_OPTIONS)
-    return F.coalesce((F.size(wrapped) == 1) & wrapped[0].isNotNull(), F.lit(False))
+    return F.coalesce((F.size(wrapped) == 1) & wrapped[0].isNotNull() & _as_member(clean, T.StructType([])).isNotNull(), F.lit(False))
 
 
 def line_reason(text: str | Column = "text") -> Column:
@@ -116,7 +122,8 @@ def parse_record(clean: Column) -> Column:
 def as_integer(text: str | Column) -> Column:
     """A number or quoted number that is an integer (a zero fraction allowed); otherwise null."""
     t = _col(text)
-    return F.when(t.rlike(INTEGER_TEXT), F.regexp_extract(t, r"^(-?[0-9]+)", 1).try_cast("bigint"))
+    number = F.when(t.rlike(INTEGER_TEXT), t.try_cast("decimal(38,10)"))
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def classified(lines: DataFrame) -> DataFrame:

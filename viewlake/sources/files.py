@@ -1,13 +1,15 @@
 """JSON Lines trees in, Parquet and JSON Lines out.
 
 Scans read every file below a location at any depth with a declared schema, so
-there is no inference pass. Sinks never let a failed computation cost the
-previous output: a table is materialized in a scratch folder first and copied
-over the target only after it committed.
+there is no inference pass. Sinks never let a failure cost the previous output: a table is
+written beside the target and takes its place by renaming, once complete.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +22,31 @@ def scan_json_recursive(spark: SparkSession, uri: str, schema: T.StructType = SN
 
     A malformed line becomes a row of nulls in the default permissive mode;
     ``mode="FAILFAST"`` raises instead. Folders whose names begin with '.' or
-    '_' are skipped by Spark's file listing; see :func:`scan_json_glob`.
+    '_' count too, except those that Spark's own writers leave.
+    """
+    return spark.read.schema(schema).option("mode", mode).option("recursiveFileLookup", "true").json([uri, *hidden_folders(spark, uri)])
+
+
+# Folders of Spark's writers and streams; their files are not data.
+SPARK_FOLDERS = {"_temporary", "_spark_metadata"}
+
+
+def hidden_folders(spark: SparkSession, uri: str) -> list[str]:
+    """Folders below ``uri``, at any depth, that Spark's file listing skips because of their name.
+
+    Spark reads a folder it is given by name, so these only need to be named.
     """
-    return spark.read.schema(schema).option("mode", mode).option("recursiveFileLookup", "true").json(uri)
+    fs, root = _jvm_fs(spark, uri)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found: list[str] = []
+    level = root.toString().rstrip("/")
+    while fs.globStatus(new_path(f"{level}/*")):
+        for status in fs.globStatus(new_path(f"{level}/[._]*")) or ():
+            path = status.getPath().toString()
+            if status.isDirectory() and not SPARK_FOLDERS & set(path.split("/")):
+                found.append(path)
+        level += "/*"
+    return found
 
 
 def scan_json_file(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT) -> DataFrame:
@@ -71,42 +95,68 @@ def remove_own_folder(spark: SparkSession, uri: str) -> None:
         fs.delete(path, True)
 
 
-def replace_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = None, staging_uri: str | None = None) -> DataFrame:
+# When this process has published which tables; it deletes a replaced table only if that is its own.
+_published: dict[str, int] = {}
+
+
+def _completed(fs, table) -> int:
+    """When the table in a folder was completed, by the marker that Spark's writers leave; 0 without one."""
+    markers = fs.globStatus(table.suffix("/_SUCCESS")) or ()
+    return markers[0].getModificationTime() if len(markers) else 0
+
+
+def restore_table(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a table at ``uri``, after putting back the one that an interrupted replacement had set aside."""
+    fs, path = _jvm_fs(spark, uri)
+    if not fs.exists(path):
+        aside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{uri.rstrip('/')}.previous-*")) or ()
+        latest = max(aside, key=lambda status: status.getPath().getName(), default=None)
+        if latest is None:
+            return False
+        fs.rename(latest.getPath(), path)
+    return True
+
+
+def replace_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replaces the table at ``uri`` with ``df`` and returns the published table.
 
-    The whole computation is first materialized below the shared checkpoint
-    folder; only after it has committed is the target overwritten with a plain
-    copy of those files. A failure while computing therefore leaves the
-    previous table untouched.
+    The new table is written beside the target. When it is complete, the old one is renamed to
+    ``<uri>.previous-<time>`` and the new one takes its place, so a failure at any moment
+    leaves a complete table (see :func:`restore_table`). The old table stays there as a
+    way back, unless this process had published it.
     """
-    from viewlake.session import scratch_dir
-
-    spark = df.sparkSession
-    staged = staging_uri or scratch_dir(spark, "staged-table")
+    spark, uri = df.sparkSession, uri.rstrip("/")
+    next_uri, previous_uri = f"{uri}.next-{uuid.uuid4().hex}", f"{uri}.previous-{time.time_ns()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    out = spark.read.parquet(staged).write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(uri)
-    if staging_uri is None:
-        remove_own_folder(spark, staged)
-    return spark.read.parquet(uri)
+    writer.parquet(next_uri)
+    fs, target = _jvm_fs(spark, uri)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    replaced = restore_table(spark, uri)
+    own = replaced and 0 < _completed(fs, target) == _published.get(uri)
+    if replaced and not fs.rename(target, new_path(previous_uri)):
+        raise OSError(f"cannot set aside the table at {uri}")
+    if not fs.rename(new_path(next_uri), target):
+        raise OSError(f"cannot publish the table at {uri}")
+    if own:
+        remove_own_folder(spark, previous_uri)
+    _published[uri] = _completed(fs, target)
+    spark.catalog.refreshByPath(uri)
+    return spark.read.schema(df.schema).parquet(uri)
 
 
 def write_json_by_repo(df: DataFrame, uri: str, folder_column: str = "repo_key") -> None:
     """JSON Lines, one folder per repo, replacing only the folders present in ``df``.
 
-    The folder column is a copy of ``repo``; Spark escapes it in the folder
+    The folder column is ``repo`` after an equals sign, which keeps an empty key apart from a null one; Spark escapes it in the folder
     name, so keys with '/', spaces, non-ASCII letters or a leading '.' or '_'
     still land in a folder named ``repo_key=...`` that a recursive scan reads.
     The records keep ``repo`` themselves. The rebalance hint groups rows by
     folder and lets adaptive execution split a hot repo over several tasks.
     """
     (
-        df.withColumn(folder_column, F.col("repo"))
+        df.withColumn(folder_column, F.concat(F.lit("="), F.col("repo")))
         .hint("rebalance", folder_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.operators import curate, landing, quality
 from viewlake.schemas import SNAPSHOT
-from viewlake.sources.files import path_exists, replace_parquet
+from viewlake.sources.files import replace_parquet, restore_table
 from viewlake.sources.landing import MAX_FILE_AGE, stream_landing_files
 
 
@@ -34,11 +34,11 @@ def merge_into(table_uri: str, batch_daily: DataFrame, by_month: bool = False) -
 
     spark = batch_daily.sparkSession
     if by_month:
-        if path_exists(spark, table_uri):
+        if restore_table(spark, table_uri):
             refresh_months(table_uri, batch_daily)
             return spark.read.parquet(table_uri)
         return write_by_month(batch_daily, table_uri)
-    if path_exists(spark, table_uri):
+    if restore_table(spark, table_uri):
         merged = curate.merge_max(spark.read.parquet(table_uri), batch_daily).drop("updated")
     else:
         merged = batch_daily
