@@ -27,9 +27,9 @@ from viewlake.llm.text_arrays import mix
 RUN = 5  # letters in a dictionary entry
 CODED = 4  # letters that decide one place's code
 CODE_BYTES = 6
-WINDOW_PLACES = 512
+WINDOW_PLACES = 200
 # A window ends with this run, so that zstandard always has something to compress and never stores it as it is.
-PADDING = bytes(256)
+PADDING = bytes(64)
 
 # The sample that the model is fitted on: texts of each label, and their length in characters.
 SAMPLE_TOXIC = 1500
@@ -98,7 +98,8 @@ def _codes(text: np.ndarray) -> bytes:
 
 def _compressor(runs: tuple[bytes, ...]) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, window_log=15, write_content_size=0, write_dict_id=0)
-    content = b"".join(_codes(np.frombuffer(r, dtype=np.uint8)) for r in reversed(runs)) or bytes(8)
+    # zstandard does not look up the last bytes of a dictionary, so it ends with some to spare.
+    content = b"".join(_codes(np.frombuffer(r, dtype=np.uint8)) for r in reversed(runs)) + bytes(16)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
