@@ -2,8 +2,9 @@
 
 One dictionary is made of letter runs peculiar to toxic text, the other of runs peculiar
 to ordinary text. Each window of a text is compressed with both; the bytes that the toxic
-dictionary saves over the ordinary one, summed over the text, are turned into a
-probability by a curve fitted on labelled texts that the dictionaries have not seen.
+dictionary saves over the ordinary one, summed over the text, are turned, with the text's
+length, into a probability by a curve fitted on labelled texts that the dictionaries have
+not seen.
 
 zstandard needs matches of seven bytes and spends a few bytes on each, more than a short
 insult would save. So every place of a text is written as six bytes that depend on the four
@@ -36,14 +37,16 @@ SAMPLE_TOXIC = 1500
 SAMPLE_ORDINARY = 3000
 SAMPLE_CHARS = 20_000
 MAX_ENTRIES = 400
+# An entry makes up so many times the share of its own texts that it has of the others, and is found in this share of its own texts.
+MIN_RATIO = 8.0
+MIN_SHARE = 0.03
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     toxic_runs: tuple[bytes, ...]
     ordinary_runs: tuple[bytes, ...]
-    slope: float
-    offset: float
+    curve: tuple[float, float, float]
 
 
 def _normal(text: str | None) -> np.ndarray:
@@ -52,7 +55,7 @@ def _normal(text: str | None) -> np.ndarray:
 
 
 def _runs(text: np.ndarray) -> np.ndarray:
-    """The different runs of ``RUN`` letters within words (a blank may lead), as numbers."""
+    """All runs of ``RUN`` letters within words (a blank may lead or follow), as numbers."""
     n = len(text) - RUN + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
@@ -60,32 +63,22 @@ def _runs(text: np.ndarray) -> np.ndarray:
     inner_blank = np.zeros(n, dtype=bool)
     for i in range(RUN):
         value = value << np.uint64(8) | text[i : i + n].astype(np.uint64)
-        if i:
+        if 0 < i < RUN - 1:
             inner_blank |= text[i : i + n] == 0x20
-    return np.unique(value[~inner_blank])
+    return value[~inner_blank]
 
 
-def _peculiar(own: list[np.ndarray], other: list[np.ndarray], ratio: float = 60.0) -> tuple[bytes, ...]:
-    """Runs at least ``ratio`` times as frequent in ``own`` texts, each found in texts that the ones before are not in."""
+def _peculiar(own: list[np.ndarray], other: list[np.ndarray]) -> tuple[bytes, ...]:
+    """The runs that tell ``own`` texts from ``other`` ones best, at most ``MAX_ENTRIES``."""
     runs, counts = np.unique(np.concatenate([*own, np.zeros(0, np.uint64)]), return_counts=True)
+    _, texts = np.unique(np.concatenate([*map(np.unique, own), np.zeros(0, np.uint64)]), return_counts=True)
     other_runs, other_counts = np.unique(np.concatenate([*other, np.zeros(1, np.uint64)]), return_counts=True)
     at = np.minimum(np.searchsorted(other_runs, runs), len(other_runs) - 1)
-    elsewhere = np.where(other_runs[at] == runs, other_counts[at], 0)
-    frequent = counts >= max(2, 0.003 * len(own))
-    wanted = runs[frequent & (counts / max(1, len(own)) >= ratio * (elsewhere + 0.5) / max(1, len(other)))]
-    left = [np.intersect1d(x, wanted, assume_unique=True) for x in own]
-    chosen: list[bytes] = []
-    while len(chosen) < MAX_ENTRIES:
-        left = [x for x in left if len(x)]
-        if len(left) < 2:
-            break
-        values, found = np.unique(np.concatenate(left), return_counts=True)
-        if found.max() < 2:
-            break
-        best = values[found.argmax()]
-        chosen.append(int(best).to_bytes(RUN, "big"))
-        left = [x for x in left if best not in x]
-    return tuple(chosen)
+    elsewhere = np.where(other_runs[at] == runs, other_counts[at], 0) + 0.5
+    ratio = counts / max(1, counts.sum()) / (elsewhere / other_counts.sum())
+    wanted = np.flatnonzero((ratio >= MIN_RATIO) & (texts >= max(5, MIN_SHARE * len(own))))
+    best = wanted[np.argsort(-counts[wanted] * np.log(ratio[wanted]), kind="stable")][:MAX_ENTRIES]
+    return tuple(int(r).to_bytes(RUN, "big") for r in runs[best])
 
 
 def _codes(text: np.ndarray) -> bytes:
@@ -116,14 +109,24 @@ class _Scorer:
         return sum(len(self.ordinary.compress(w)) - len(self.toxic.compress(w)) for w in windows)
 
 
-def _curve(saved: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve over log(1 + saved bytes), lightly held towards zero."""
-    x = np.stack([np.log1p(np.maximum(saved, 0)), np.ones(len(saved))], axis=1)
-    w = np.zeros(2)
+def _measures(scorer: _Scorer, texts: list[str | None]) -> np.ndarray:
+    """What the curve is over, one row per text: the logarithms of the saved bytes and of the length, and one."""
+    saved = np.array([scorer.saved(t) for t in texts], dtype=float)
+    length = np.array([len(t or "") for t in texts], dtype=float)
+    return np.stack([np.log1p(np.maximum(saved, 0)), np.log1p(length) / 5, np.ones(len(texts))], axis=1)
+
+
+def _chance(x: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x @ curve))
+
+
+def _curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """The weights of a logistic curve over the measures, lightly held towards zero."""
+    w = np.zeros(3)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-x @ w))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (p - toxic) + 0.1 * w)
-    return float(w[0]), float(w[1])
+        p = _chance(x, w)
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (p - toxic) + 0.1 * w)
+    return tuple(w.tolist())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
@@ -147,18 +150,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     runs = _peculiar(toxic, ordinary), _peculiar(ordinary, toxic)
     rest = [r for r in rows if not r["first"]]
     scorer = _Scorer(*runs)
-    slope, offset = _curve(np.array([scorer.saved(r["_text"]) for r in rest], dtype=float), np.array([r["_toxic"] for r in rest], dtype=float))
-    return ToxicityModel(*runs, slope, offset) if rest and toxic else ToxicityModel((), (), 0.0, -10.0)
+    if not rest or not toxic:
+        return ToxicityModel((), (), (0.0, 0.0, -10.0))
+    return ToxicityModel(*runs, _curve(_measures(scorer, [r["_text"] for r in rest]), np.array([r["_toxic"] for r in rest], dtype=float)))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """How likely a whole text is toxic, from 0 to 1. Null, empty and blank texts get the score of nothing saved."""
+    """How likely a whole text is toxic, from 0 to 1. Null texts count as empty; nothing is saved in empty and blank ones."""
 
     @F.arrow_udf(returnType="double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(model.toxic_runs, model.ordinary_runs)
         for texts in batches:
-            saved = np.array([scorer.saved(t.as_py()) for t in texts], dtype=float)
-            yield pa.array(1 / (1 + np.exp(-(model.slope * np.log1p(np.maximum(saved, 0)) + model.offset))))
+            yield pa.array(_chance(_measures(scorer, texts.to_pylist()), np.array(model.curve)))
 
     return score.asNondeterministic()(text)
