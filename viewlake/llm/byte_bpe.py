@@ -18,6 +18,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.llm.storage import bound_batches
+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -123,6 +125,7 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", output: str =
     is cut where overlapping chunks agree on a pre-token, and its pieces are encoded in
     parallel and joined again. Null and empty texts get no ids; every row is kept.
     """
+    bound_batches(docs.sparkSession)
     is_long = F.coalesce(F.char_length(text), F.lit(0)) > chunk
     short = docs.where(~is_long).withColumn(output, encode(F.col(text), ranks))
     long = docs.where(is_long).select(F.struct("*").alias("row"), F.sha2(text, 256).alias("text_id"))

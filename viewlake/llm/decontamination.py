@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewlake.llm.storage import bound_batches
+
 WINDOW_WORDS = 13
 # Windows of this many bytes of benchmark text share an automaton; a larger benchmark is scanned in several.
 BLOCK_BYTES = 32 << 20
@@ -108,6 +110,7 @@ def find_benchmark(text: Column, benchmark: DataFrame, item_id: str = "item_id",
     The benchmark passes through the driver in blocks of at most ``BLOCK_BYTES``.
     """
     spark = benchmark.sparkSession
+    bound_batches(spark)
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlake.llm.storage import stage_table
+from viewlake.llm.storage import bound_batches, stage_table
 from viewlake.llm.text_arrays import mix, row_blocks, text_bytes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -181,6 +181,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     edited copies. Only members of classes that remain even then are compared with each
     other. So a large group never gives all its pairs, and yet no link is lost.
     """
+    bound_batches(docs.sparkSession)
     has_words = F.col(text).rlike(r"[^\x20\x09-\x0D]")
     rows = docs.select(F.col(key).alias("key"), F.when(has_words, F.xxhash64(text)).alias("id"), F.col(text).alias("text"))
     texts = rows.where("id is not null").select("id", "text")

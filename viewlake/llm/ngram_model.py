@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.storage import map_array, stage_table, write_file
+from viewlake.llm.storage import bound_batches, map_array, stage_table, write_file
 from viewlake.llm.text_arrays import mix, row_blocks, text_bytes, word_hashes
 from viewlake.session import scratch_dir
 
@@ -251,6 +251,7 @@ def fit_pair_model(texts: DataFrame, text: str = "text") -> PairModel:
     consist of their end token. Without any text every token is unknown.
     """
     spark = texts.sparkSession
+    bound_batches(spark)
     folder, shards = scratch_dir(spark, "pair-model"), SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = texts.select(F.col(text).alias("text"))
     vocabulary = _count_words(rows, folder, shards)

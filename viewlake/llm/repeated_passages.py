@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlake.llm.storage import stage_table
+from viewlake.llm.storage import bound_batches, stage_table
 from viewlake.llm.text_arrays import mix, text_bytes
 
 LENGTH = 400
@@ -200,6 +200,7 @@ def _find_repeats(length: int):
 
 def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """For each different text with repeated passages (``text_id``, its 64-bit hash), their ``spans`` in bytes; spans may overlap."""
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

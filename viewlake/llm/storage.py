@@ -16,11 +16,20 @@ from typing import BinaryIO
 
 import numpy as np
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.session import scratch_dir
 
 
+# Text that a Python worker holds at once, beside a text that is longer by itself.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Sets the session to hand rows to Python workers in batches of about ``BATCH_BYTES``, whatever the length of a text."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once to the shared scratch folder and reads it back: later uses do not compute it again."""
     path = scratch_dir(df.sparkSession, purpose)

@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.llm.storage import bound_batches
 from viewlake.llm.text_arrays import mix
 
 RUN = 5  # letters in a dictionary entry
@@ -135,6 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     Only this bounded sample reaches the driver. Rows with a null key or label, and texts
     longer than ``SAMPLE_CHARS``, are not drawn. Without toxic examples nothing is toxic.
     """
+    bound_batches(docs.sparkSession)
     keys = labels.select(F.col(key).alias("_key"), F.col(label).alias("_toxic")).where("_key is not null")
     draw = F.xxhash64(F.col("_key").cast("string"), F.lit("sample"))
     picked = keys.where("_toxic = 1").orderBy(draw, "_key").limit(SAMPLE_TOXIC).union(keys.where("_toxic = 0").orderBy(draw, "_key").limit(SAMPLE_ORDINARY))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.llm.storage import open_file, write_file
+from viewlake.llm.storage import bound_batches, open_file, write_file
 
 FILE_BYTES = 64 << 20
 # Records carry no clock time, so that repeated runs write equal files.
@@ -62,6 +62,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, fi
     never referred to. Exactly repeated rows with an id give equal responses.
     """
     spark = pages.sparkSession
+    bound_batches(spark)
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     large = rows.where(F.octet_length("html") >= min_revisit_bytes).where("page_id is not null")
     digests = large.select("page_id", F.unhex(F.sha1(F.col("html").cast("binary"))).alias("digest"))
