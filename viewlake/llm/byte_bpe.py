@@ -32,7 +32,6 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-@lru_cache(maxsize=2)
 def _tokens(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -44,8 +43,10 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=2)
-def _table(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in _tokens(path).items()}
+def _table(path: str) -> list[bytes]:
+    """Each rank's token; ranks count from 0 without gaps."""
+    tokens = _tokens(path)
+    return sorted(tokens, key=tokens.__getitem__)
 
 
 def encode(text: Column, ranks: str) -> Column:

@@ -22,7 +22,7 @@ from viewlake.session import scratch_dir
 
 
 # Text that a Python worker holds at once, beside a text that is longer by itself.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
