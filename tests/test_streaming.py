@@ -4,6 +4,7 @@ import os
 import shutil
 
 from viewlake.operators import curate, landing, quality
+from viewlake.schemas import LANDING_LINE
 from viewlake.sources.tables import snapshot_lines, traffic_snapshots
 from viewlake.streaming import refresh
 
@@ -26,9 +27,9 @@ def test_incremental_refresh_with_restarts_equals_batch(spark, data_dir, workdir
     for group in (files[:2], files[2:5], files[5:]):
         for f in group:
             shutil.copy(f"{workdir}/files/{f}", f"{workdir}/in/a/{f}")
-        run(refresh.start_repo_profile(spark, f"{workdir}/in", table_uri, profile_uri, ckpt, max_files_per_trigger=1))
+        run(refresh.start_repo_profile(refresh.snapshot_stream(spark, f"{workdir}/in", 1), table_uri, profile_uri, ckpt))
     # A run with nothing new changes nothing.
-    run(refresh.start_repo_profile(spark, f"{workdir}/in", table_uri, profile_uri, ckpt))
+    run(refresh.start_repo_profile(refresh.snapshot_stream(spark, f"{workdir}/in"), table_uri, profile_uri, ckpt))
     daily = curate.daily_metrics(snaps)
     assert table(spark.read.parquet(table_uri)) == table(daily)
     assert table(spark.read.parquet(profile_uri)) == table(quality.repo_profile(daily))
@@ -38,14 +39,11 @@ def test_landing_streams_match_batch(spark, data_dir, workdir):
     lines = snapshot_lines(spark, f"{data_dir}/sf0.001")
     lines.write.parquet(f"{workdir}/records/a")
     quarantine, ckpt = f"{workdir}/q", f"{workdir}/qckpt"
-    from viewlake.sources.landing import stream_line_records
-
-    run(refresh.start_quarantine_stream(stream_line_records(spark, f"{workdir}/records"), quarantine, ckpt))
-    lines.limit(5).write.parquet(f"{workdir}/records/b")
-    run(refresh.start_quarantine_stream(stream_line_records(spark, f"{workdir}/records"), quarantine, ckpt))
-    again = spark.read.parquet(f"{workdir}/records/b")
-    expected = landing.quarantined(lines).unionByName(landing.quarantined(again))
-    assert table(spark.read.parquet(quarantine)) == table(expected)
+    run(refresh.start_quarantine_stream(refresh.record_stream(spark, f"{workdir}/records", LANDING_LINE), quarantine, ckpt))
+    lines.write.parquet(f"{workdir}/records/b")
+    run(refresh.start_quarantine_stream(refresh.record_stream(spark, f"{workdir}/records", LANDING_LINE), quarantine, ckpt))
+    # Lines that arrive again are not set aside again.
+    assert table(spark.read.parquet(quarantine)) == table(landing.quarantined(lines).distinct())
 
 
 def test_month_partitioned_refresh_equals_batch(spark, data_dir, workdir):
@@ -55,6 +53,6 @@ def test_month_partitioned_refresh_equals_batch(spark, data_dir, workdir):
     os.makedirs(f"{workdir}/in")
     for f in files:
         shutil.copy(f"{workdir}/files/{f}", f"{workdir}/in/{f}")
-        run(refresh.start_incremental_refresh(spark, f"{workdir}/in", f"{workdir}/daily", f"{workdir}/ckpt", by_month=True))
+        run(refresh.start_incremental_refresh(refresh.snapshot_stream(spark, f"{workdir}/in"), f"{workdir}/daily", f"{workdir}/ckpt", by_month=True))
     got = spark.read.parquet(f"{workdir}/daily").drop("month")
     assert table(got) == table(curate.daily_metrics(snaps))

@@ -29,6 +29,12 @@ def quarantine_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return result["quarantine"]
 
 
+def curate_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated daily metrics of the usable landing lines; the others are set aside."""
+    out = scratch_dir(spark, "curate-raw")
+    return curate_lines(snapshot_lines(spark, folder), f"{out}/daily_metrics", f"{out}/quarantine")["daily_metrics"]
+
+
 def curate_lines(lines: DataFrame, curated_uri: str, quarantine_uri: str) -> dict[str, DataFrame]:
     """Curates daily metrics from landing lines and sets the unusable lines aside.
 

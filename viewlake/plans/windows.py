@@ -42,5 +42,5 @@ DAILY_METRICS_TRAILING_TOTAL_SQL = (
 
 
 def window_distinct_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounds and estimate of each repo's distinct visitors over the trailing fifteen days."""
+    """Bounds of each repo's distinct visitors over the trailing fifteen days."""
     return windows.trailing_visitors(_daily(spark, folder))

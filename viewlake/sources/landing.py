@@ -85,17 +85,3 @@ def stream_landing_files(spark: SparkSession, root: str, area: str = "landing/tr
         "value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("arrived_at")
     )
     return lines_of_files(files, root)
-
-
-def stream_line_records(spark: SparkSession, uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Line records (``file_uri, line_no, text, arrived_at``) arriving as Parquet files below ``uri``.
-
-    For collectors that deliver the landing zone already split into numbered
-    lines; each arriving file is read once, restarts included.
-    """
-    from viewlake.schemas import LANDING_LINE
-
-    reader = spark.readStream.schema(LANDING_LINE).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(uri)

@@ -15,12 +15,13 @@ the same table as one full curation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.operators import curate, landing, quality
 from viewlake.schemas import SNAPSHOT
 from viewlake.sources.files import replace_parquet, restore_table
-from viewlake.sources.landing import MAX_FILE_AGE, stream_landing_files
+from viewlake.sources.landing import MAX_FILE_AGE
 
 
 def merge_into(table_uri: str, batch_daily: DataFrame, by_month: bool = False) -> DataFrame:
@@ -45,13 +46,24 @@ def merge_into(table_uri: str, batch_daily: DataFrame, by_month: bool = False) -
     return replace_parquet(merged, table_uri)
 
 
-def snapshot_stream(spark: SparkSession, input_uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New snapshot files below ``input_uri`` (any depth) as a stream, with the declared schema."""
+def _reader(spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None):
     # No file is too old to count: a late file may still raise a maximum.
-    reader = spark.readStream.schema(SNAPSHOT).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(input_uri)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
+
+
+def snapshot_stream(spark: SparkSession, input_uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New snapshot files (JSON Lines) below ``input_uri``, at any depth, as a stream with the declared schema.
+
+    Spark lists no folders below ``input_uri`` whose names begin with '.' or '_'; a pattern
+    such as ``<root>/*/*`` names them.
+    """
+    return _reader(spark, SNAPSHOT, max_files_per_trigger).json(input_uri)
+
+
+def record_stream(spark: SparkSession, uri: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records that arrive as Parquet files below ``uri``, such as snapshots or numbered landing lines."""
+    return _reader(spark, schema, max_files_per_trigger).parquet(uri)
 
 
 def _start(stream: DataFrame, handle, checkpoint_uri: str, available_now: bool) -> StreamingQuery:
@@ -60,16 +72,8 @@ def _start(stream: DataFrame, handle, checkpoint_uri: str, available_now: bool)
     return writer.start()
 
 
-def start_incremental_refresh(
-    spark: SparkSession,
-    input_uri: str,
-    table_uri: str,
-    checkpoint_uri: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    by_month: bool = False,
-) -> StreamingQuery:
-    """Keeps the daily metrics table at ``table_uri`` current with the snapshot files below ``input_uri``.
+def start_incremental_refresh(snapshots: DataFrame, table_uri: str, checkpoint_uri: str, available_now: bool = True, by_month: bool = False) -> StreamingQuery:
+    """Keeps the daily metrics table at ``table_uri`` current with a stream of snapshots.
 
     ``by_month`` keeps the table partitioned by month and rewrites only the
     months each batch touches (see :func:`merge_into`).
@@ -78,18 +82,10 @@ def start_incremental_refresh(
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_into(table_uri, curate.daily_metrics(batch), by_month)
 
-    return _start(snapshot_stream(spark, input_uri, max_files_per_trigger), handle, checkpoint_uri, available_now)
+    return _start(snapshots, handle, checkpoint_uri, available_now)
 
 
-def start_repo_profile(
-    spark: SparkSession,
-    input_uri: str,
-    table_uri: str,
-    profile_uri: str,
-    checkpoint_uri: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
+def start_repo_profile(snapshots: DataFrame, table_uri: str, profile_uri: str, checkpoint_uri: str, available_now: bool = True) -> StreamingQuery:
     """Keeps the daily table current and republishes every repo's profile after each batch.
 
     A repo's row count needs its distinct days, which a batch alone cannot
@@ -101,43 +97,31 @@ def start_repo_profile(
         daily = merge_into(table_uri, curate.daily_metrics(batch))
         replace_parquet(quality.repo_profile(daily), profile_uri)
 
-    return _start(snapshot_stream(spark, input_uri, max_files_per_trigger), handle, checkpoint_uri, available_now)
+    return _start(snapshots, handle, checkpoint_uri, available_now)
 
 
-def start_landing_refresh(
-    spark: SparkSession,
-    root: str,
-    table_uri: str,
-    checkpoint_uri: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    by_month: bool = False,
-) -> StreamingQuery:
-    """Keeps daily metrics current from landing-zone files below ``<root>/landing/traffic``."""
+def start_landing_refresh(lines: DataFrame, table_uri: str, checkpoint_uri: str, available_now: bool = True, by_month: bool = False) -> StreamingQuery:
+    """Keeps daily metrics current with a stream of landing lines; staged copies are left out.
+
+    ``lines`` comes from :func:`viewlake.sources.landing.stream_landing_files` or :func:`record_stream`.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table_uri, curate.daily_metrics(landing.snapshots(batch)), by_month)
+        merge_into(table_uri, curate.daily_metrics(landing.snapshots(landing.traffic_files_only(batch))), by_month)
 
-    stream = stream_landing_files(spark, root, "landing/traffic", max_files_per_trigger)
-    return _start(stream, handle, checkpoint_uri, available_now)
+    return _start(lines, handle, checkpoint_uri, available_now)
 
 
-def start_quarantine_stream(
-    lines: DataFrame,
-    quarantine_uri: str,
-    checkpoint_uri: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Appends the unusable lines of a streaming line table to the quarantine table.
+def start_quarantine_stream(lines: DataFrame, quarantine_uri: str, checkpoint_uri: str, available_now: bool = True) -> StreamingQuery:
+    """Appends the unusable lines of a stream of landing lines to the quarantine table, each line once.
 
-    ``lines`` is any stream with the landing line columns: landing files read
-    by :func:`viewlake.sources.landing.stream_landing_files`, or line records
-    by :func:`viewlake.sources.landing.stream_line_records`. The Parquet file
-    sink's commit log makes every appended file visible exactly once, so a
-    restart never quarantines a line twice.
+    The stream's state remembers the file and number of every quarantined line (not of
+    usable ones), so a file that arrives again adds nothing. The Parquet sink's commit
+    log makes every appended file visible exactly once, restarts included.
     """
     writer = (
         landing.quarantined(lines)
+        .dropDuplicates(["file_uri", "line_no"])
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", quarantine_uri)
