@@ -105,6 +105,20 @@ def test_files_are_read_whole_including_hidden_repo_folders(spark, workdir):
     assert reasons == ["blank", "malformed"]
 
 
+def test_an_odd_element_does_not_hide_the_others(spark):
+    line = '{"repo": "a/b", "stats": {"count": 7, "views": [1, {"timestamp": "2024-01-01", "count": "3", "uniques": 2.0}, null]}}'
+    df = lines_df(spark, [line])
+    assert [(r["stats_count"], r["views_len"]) for r in landing.parsed_lines(df).collect()] == [(7, 3)]
+    daily = sorted((tuple(r) for r in curate.daily_metrics(landing.snapshots(df)).collect()), key=str)
+    assert ("a/b", dt.date(2024, 1, 1), 3, 2) in daily and ("a/b", None, None, None) in daily
+
+
+def test_schema_names_differ_by_case_and_lines_may_hold_carriage_returns(spark, workdir):
+    df = lines_df(spark, ['{"Repo": 1,\r"repo": "x"}', '{"repo": "y", "a.b": true}'])
+    got = {r["field"]: (r["type"], r["present"]) for r in landing.inferred_fields(df, f"{workdir}/s").collect()}
+    assert got == {"Repo": ("bigint", 1), "repo": ("string", 2), "a.b": ("boolean", 1)}
+
+
 def test_schema_inference_merges_types(spark, workdir):
     df = lines_df(spark, ['{"a": 1, "b": {"c": [1, 2.5]}}', '{"a": "x", "b": {"c": []}, "d": null}', "junk"])
     got = {r["field"]: (r["type"], r["present"]) for r in landing.inferred_fields(df, f"{workdir}/s").collect()}

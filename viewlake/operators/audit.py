@@ -329,14 +329,19 @@ def revision_drift_by_age(snapshots: DataFrame) -> DataFrame:
 
 
 def observation_lag(snapshots: DataFrame) -> DataFrame:
-    """How many observations (and snapshots) lie each number of days before capture."""
+    """How many observations (and snapshots) lie each number of days before capture.
+
+    Each snapshot's lags are sorted, so that the first of equal ones stands for
+    the snapshot and one pass over the feed gives both counts.
+    """
     cd = capture_day()
     lags = F.transform(F.col("stats.views"), lambda e: F.datediff(cd, day_of(e["timestamp"])).cast("bigint"))
-    s = snapshots.select(lags.alias("lags"))
-    per_obs = s.select(F.explode("lags").alias("lag"), F.lit(1).alias("o"), F.lit(0).alias("n"))
-    per_snap = s.select(F.explode(F.array_distinct("lags")).alias("lag"), F.lit(0).alias("o"), F.lit(1).alias("n"))
-    return per_obs.unionByName(per_snap).groupBy("lag").agg(
-        F.sum("o").cast("bigint").alias("observations"), F.sum("n").cast("bigint").alias("snapshots")
+    s = snapshots.select(F.sort_array(lags).alias("lags"))
+    marked = F.transform(
+        "lags", lambda lag, i: F.struct(lag.alias("lag"), ((i == 0) | ~lag.eqNullSafe(F.get("lags", i - 1))).alias("first"))
+    )
+    return s.select(F.inline(marked)).groupBy("lag").agg(
+        F.count(F.lit(1)).alias("observations"), F.count_if("first").alias("snapshots")
     )
 
 

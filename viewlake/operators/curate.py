@@ -12,6 +12,8 @@ fifteen-fold overlap and any hot repo before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,33 +79,33 @@ def merge_max(base: DataFrame, new: DataFrame) -> DataFrame:
     Returns the merged table plus ``updated``: true where the new side inserted
     the key or raised ``count`` or ``uniques``.
     """
-    b = base.select("repo", "date", F.col("count").alias("b_count"), F.col("uniques").alias("b_uniques"), F.lit(True).alias("in_base"))
-    n = new.select("repo", "date", F.col("count").alias("n_count"), F.col("uniques").alias("n_uniques"), F.lit(True).alias("in_new"))
-    j = b.join(n, (b["repo"].eqNullSafe(n["repo"])) & (b["date"].eqNullSafe(n["date"])), "full_outer")
-    repo = F.coalesce(b["repo"], n["repo"]).alias("repo")
-    date = F.coalesce(b["date"], n["date"]).alias("date")
-    count = F.greatest("b_count", "n_count")
-    uniques = F.greatest("b_uniques", "n_uniques")
-    raised = (
-        F.col("in_base").isNull()
-        | (F.col("n_count").isNotNull() & (F.col("b_count").isNull() | (F.col("n_count") > F.col("b_count"))))
-        | (F.col("n_uniques").isNotNull() & (F.col("b_uniques").isNull() | (F.col("n_uniques") > F.col("b_uniques"))))
+    columns = ("repo", "date", "count", "uniques")
+    both = base.select(*columns, F.lit(False).alias("new")).unionByName(new.select(*columns, F.lit(True).alias("new")))
+    old = ~F.col("new")
+    merged = both.groupBy("repo", "date").agg(
+        F.max("count").alias("count"),
+        F.max("uniques").alias("uniques"),
+        F.max(F.when(old, F.col("count"))).alias("old_count"),
+        F.max(F.when(old, F.col("uniques"))).alias("old_uniques"),
+        F.max(old).alias("known"),
     )
-    updated = F.coalesce(F.col("in_new") & raised, F.lit(False))
-    return j.select(repo, date, count.alias("count"), uniques.alias("uniques"), updated.alias("updated"))
+    same = F.col("known") & F.col("count").eqNullSafe(F.col("old_count")) & F.col("uniques").eqNullSafe(F.col("old_uniques"))
+    return merged.select(*columns, (~same).alias("updated"))
 
 
-def combine_sources(tagged: DataFrame) -> DataFrame:
-    """Daily rows of several sources (repo, date, count, uniques, source) merged per (repo, date).
+def combine_sources(sources: dict[str, DataFrame]) -> DataFrame:
+    """Daily rows (repo, date, count, uniques) of several named sources merged per (repo, date).
 
     count and uniques are independent maxima; source names the one source of
-    a key, or 'several'. Each source's rows are combined map-side first, so
-    the one shuffle carries at most one row per key, task and source.
+    a key, or 'several'. Each source has a bit of its own, so a plain hash
+    aggregate combines the rows map-side and the one shuffle carries at most
+    one row per key and task.
     """
-    agg = tagged.groupBy("repo", "date").agg(
+    tagged = [df.withColumn("sources", F.lit(1 << i)) for i, df in enumerate(sources.values())]
+    agg = reduce(DataFrame.unionByName, tagged).groupBy("repo", "date").agg(
         F.max("count").alias("count"),
         F.max("uniques").alias("uniques"),
-        F.collect_set("source").alias("sources"),
+        F.bit_or("sources").alias("sources"),
     )
-    source = F.when(F.size("sources") == 1, F.col("sources")[0]).otherwise(F.lit("several"))
-    return agg.select("repo", "date", "count", "uniques", source.alias("source"))
+    only = [F.when(F.col("sources") == 1 << i, F.lit(name)) for i, name in enumerate(sources)]
+    return agg.select("repo", "date", "count", "uniques", F.coalesce(*only, F.lit("several")).alias("source"))

@@ -132,9 +132,16 @@ def classified(lines: DataFrame) -> DataFrame:
 
 
 def usable_records(lines: DataFrame, keep: tuple[str, ...] = ("file_uri", "line_no")) -> DataFrame:
-    """Usable lines parsed into ``rec`` (see :data:`RAW_RECORD`), with the ``keep`` columns."""
+    """Usable lines parsed into ``rec`` (see :data:`RAW_RECORD`) and its ``views``, with the ``keep`` columns.
+
+    One element that is no object makes the parser give up the whole array. Only
+    then are the elements read one by one, and the odd one has null fields.
+    """
     c = classified(lines)
-    return c.where(F.col("reason").isNull()).select(*keep, parse_record(F.col("clean")).alias("rec"))
+    parsed = c.where(F.col("reason").isNull()).select(*keep, "clean", parse_record(F.col("clean")).alias("rec"))
+    texts = F.from_json("clean", "stats struct<views: array<string>>", JSON_OPTIONS)["stats"]["views"]
+    one_by_one = F.transform(texts, lambda e: F.from_json(e, RAW_ELEMENT, JSON_OPTIONS))
+    return parsed.select(*keep, "rec", F.coalesce("rec.stats.views", one_by_one).alias("views"))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -149,8 +156,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         F.col("rec.path").alias("path"),
         as_integer("rec.stats.count").alias("stats_count"),
         as_integer("rec.stats.uniques").alias("stats_uniques"),
-        F.size("rec.stats.views").cast("bigint").alias("views_len"),
-    ).withColumn("views_len", F.when(F.col("views_len") >= 0, F.col("views_len")))
+        F.array_size("views").cast("bigint").alias("views_len"),
+    )
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
@@ -175,7 +182,7 @@ def snapshots(lines: DataFrame) -> DataFrame:
     """
     recs = usable_records(lines, keep=())
     views = F.transform(
-        "rec.stats.views",
+        "views",
         lambda x: F.when(
             x.isNotNull(),
             F.struct(
@@ -321,24 +328,26 @@ def inferred_fields(lines: DataFrame, scratch_uri: str) -> DataFrame:
     gives string. The usable lines are written once as text to ``scratch_uri``
     so the JSON reader infers over them in parallel; one aggregate over a
     second read with the inferred schema counts, per path, the records holding
-    a non-null value there (below an array: in some element).
+    a non-null value there (below an array: in some element). Only that one row
+    of counts reaches the driver. A line break between members is white space
+    and becomes a space; a session of its own tells names apart by case.
     """
     spark = lines.sparkSession
-    usable = classified(lines).where(F.col("reason").isNull()).select(F.col("clean").alias("value"))
+    one_line = F.translate("clean", "\r\n", "  ")
+    usable = classified(lines).where(F.col("reason").isNull()).select(one_line.alias("value"))
     usable.write.mode("errorifexists").text(scratch_uri)
-    records = spark.read.option("allowSingleQuotes", "false").json(scratch_uri)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    records = exact.read.option("allowSingleQuotes", "false").json(scratch_uri)
     tests: list = []
     for f in records.schema.fields:
         if f.name != "_corrupt_record":
             _field_tests(f.dataType, f.name, (f.name,), tests)
-    if not tests:
-        return spark.createDataFrame([], "field string, type string, present bigint")
-    record = F.struct(*[F.col(f"`{f.name}`") for f in records.schema.fields])
-    counts = records.select(record.alias("r")).agg(
-        *[F.count(F.when(_present(F.col("r"), records.schema, steps), 1)).alias(f"c{i}") for i, (_, _, steps) in enumerate(tests)]
-    )
-    rows = F.array(*[
-        F.struct(F.lit(p).alias("field"), F.lit(ty).alias("type"), F.col(f"c{i}").alias("present"))
-        for i, (p, ty, _) in enumerate(tests)
-    ])
-    return counts.select(F.inline(rows))
+    found = []
+    if tests:
+        record = F.struct(*[F.col("`" + f.name.replace("`", "``") + "`") for f in records.schema.fields])
+        counts = records.select(record.alias("r")).agg(
+            *[F.count(F.when(_present(F.col("r"), records.schema, steps), 1)).alias(f"c{i}") for i, (_, _, steps) in enumerate(tests)]
+        ).first()
+        found = [(path, kind, n) for (path, kind, _), n in zip(tests, counts)]
+    return spark.createDataFrame(found, "field string, type string, present bigint")

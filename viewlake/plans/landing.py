@@ -147,16 +147,15 @@ def curate_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     unaggregated, so the combination costs one shuffle on (repo, date) beside
     the one that picks the current exported rows.
     """
-    from pyspark.sql import functions as F
-
     from viewlake.operators import series as series_ops
     from viewlake.sources.tables import daily_series, traffic_snapshots
 
-    snap = curate.dated_observations(traffic_snapshots(spark, folder)).withColumn("source", F.lit("snapshots"))
     raw = landing.snapshots(landing.traffic_files_only(snapshot_lines(spark, folder)))
-    land = curate.dated_observations(raw).withColumn("source", F.lit("landing"))
-    export = series_ops.current_values(daily_series(spark, folder)).withColumn("source", F.lit("export"))
-    combined = curate.combine_sources(snap.unionByName(land).unionByName(export))
+    combined = curate.combine_sources({
+        "snapshots": curate.dated_observations(traffic_snapshots(spark, folder)),
+        "landing": curate.dated_observations(raw),
+        "export": series_ops.current_values(daily_series(spark, folder)),
+    })
     return replace_parquet(combined, scratch_dir(spark, "all-feeds"))
 
 
