@@ -10,6 +10,10 @@ array in two stages (suffixes smaller than their successors are sorted, all othe
 from a scan of the buckets), and neighbours in the array with a common prefix of ``length``
 bytes are repeats. Equal strings are sorted once, as an entry that stands for all of them and so
 shares its whole length with another.
+
+A short passage that many texts continue in different ways makes a group that no task could
+hold. The windows of such a group are dealt out again, each by a hash of all its bytes, and
+counted.
 """
 
 from __future__ import annotations
@@ -30,14 +34,17 @@ GRAM = 32
 BLOCK = 1 << 20
 PLACE_BITS = np.uint64(21)
 PLACE = np.uint64((1 << 21) - 1)
-# Bytes of strings that are sorted together; a group is never cut.
+# Bytes of strings that are sorted together, beside the last group, which is not cut.
 SORT_BYTES = 1 << 19
+# Groups with more bytes than this are not sorted; their windows are counted one by one.
+GROUP_BYTES = 1 << 21
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 _BASE = 0x9E3779B97F4A7C15
 
 WINDOWS = "text_id bigint, start int, bytes int, gram bigint, string bigint"
-REPEATS = "gram bigint, string bigint, bytes int, first int, last int"
+# ``window`` is the hash of a window still to be counted, which occurs ``n`` times here; null for a known repeat.
+REPEATS = "gram bigint, string bigint, bytes int, first int, last int, window bigint, n bigint"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -69,6 +76,19 @@ class _Strings:
             span += step
         return hashes
 
+    def _contents(self, block: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the bytes from each ``first`` to its ``end``, wherever they lie."""
+        sums = np.append(np.uint64(0), np.cumsum(_BYTE_VALUE[block] * self.up[: len(block)], dtype=np.uint64))
+        return mix((sums[end] - sums[first]) * self.down[first])
+
+    def windows(self, strings: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Number of the string, start in the string and content hash of each window; the strings have ``BLOCK`` bytes at most."""
+        counts = np.array([len(s) - self.length + 1 for s in strings])
+        number = np.repeat(np.arange(len(strings)), counts)
+        start = np.arange(len(number)) - np.repeat(np.cumsum(counts) - counts, counts)
+        first = start + np.repeat(np.cumsum([0, *map(len, strings[:-1])]), counts)
+        return number, start, self._contents(np.frombuffer(b"".join(strings), dtype=np.uint8), first, first + self.length)
+
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Number of the text, start in the text, bytes, gram and content hash of each string."""
         for begin in range(0, max(0, len(data) - self.length + 1), BLOCK):
@@ -86,8 +106,7 @@ class _Strings:
             real = owner[first] >= 0
             first, last = first[real], last[real]
             end = last + self.length
-            sums = np.append(np.uint64(0), np.cumsum(_BYTE_VALUE[block] * self.up[: len(block)], dtype=np.uint64))
-            content = mix((sums[end] - sums[first]) * self.down[first])
+            content = self._contents(block, first, end)
             text = np.searchsorted(offsets, first + begin, side="right") - 1
             yield text, first + begin - offsets[text], end - first, grams[owner[first]], content
 
@@ -171,35 +190,60 @@ def repeated_starts(strings: list[bytes], copies: list[int], length: int) -> lis
 
 
 def _find_repeats(length: int):
+    names = [c.split()[0] for c in REPEATS.split(", ")]
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = _Strings(length)
+
         def sort(rows: list[tuple]) -> pa.RecordBatch:
             found = []
-            for (gram, string, size, _, _), starts in zip(rows, repeated_starts([r[4] for r in rows], [r[3] for r in rows], length), strict=True):
+            for (gram, string, size, *_), starts in zip(rows, repeated_starts([r[4] for r in rows], [r[3] for r in rows], length), strict=True):
                 if len(starts):
                     gaps = np.flatnonzero(np.diff(starts) > 1)
                     firsts, lasts = starts[np.append(0, gaps + 1)], starts[np.append(gaps, len(starts) - 1)] + length
-                    found += [(gram, string, size, int(a), int(b)) for a, b in zip(firsts, lasts, strict=True)]
-            columns = list(zip(*found, strict=True)) or [()] * 5
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["gram", "string", "bytes", "first", "last"])
+                    found += [(gram, string, size, int(a), int(b), None, None) for a, b in zip(firsts, lasts, strict=True)]
+            columns = list(zip(*found, strict=True)) or [()] * len(names)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+        def windows(rows: list[tuple]) -> pa.RecordBatch:
+            number, start, content = cutter.windows([r[4] for r in rows])
+            gram, string, size, n = (np.array([r[i] for r in rows])[number] for i in range(4))
+            columns = (gram, string, size, start, start + length, content.view(np.int64), n)
+            return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)], names)
 
         held: list[tuple] = []
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= SORT_BYTES and row[0] != held[-1][0]:
-                    yield sort(held)
+                large = row[5]
+                if held and (large != held[-1][5] or size >= SORT_BYTES and (large or row[0] != held[-1][0])):
+                    yield (windows if held[-1][5] else sort)(held)
                     held, size = [], 0
                 held.append(row)
                 size += len(row[4])
         if held:
-            yield sort(held)
+            yield (windows if held[-1][5] else sort)(held)
 
     return find
 
 
-def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """For each different text with repeated passages (``text_id``, its 64-bit hash), their ``spans`` in bytes; spans may overlap."""
+def _counted_windows(found: DataFrame, length: int) -> DataFrame:
+    """The runs of windows that occur more than once, of the strings whose windows are still to be counted."""
+    windows = found.where("window is not null")
+    again = windows.groupBy("window").agg(F.sum("n").alias("total")).where("total > 1").select("window")
+    string = ["gram", "string", "bytes"]
+    places = windows.join(again, "window").groupBy(*string).agg(F.array_sort(F.collect_set("first")).alias("places"))
+    # Neighbouring places are as far from their ranks.
+    runs = places.select(*string, F.posexplode("places").alias("rank", "place")).groupBy(*string, (F.col("place") - F.col("rank")).alias("run"))
+    return runs.agg(F.min("place").alias("first"), (F.max("place") + length).alias("last")).drop("run")
+
+
+def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """For each different text with repeated passages (``text_id``, its 64-bit hash), their ``spans`` in bytes; spans may overlap.
+
+    No task holds more than ``group_bytes`` of strings that share a gram; the result is the same for any value.
+    """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
 
@@ -213,11 +257,14 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> D
 
     # Copies of a text have the same spans, so they are counted and looked at once.
     places = stage_table(texts.mapInArrow(cut, WINDOWS).groupBy("text_id", "start", "bytes", "gram", "string").count(), "passages")
-    grams = places.groupBy("gram").agg(F.sum("count").alias("total")).where("total > 1").select("gram")
+    grams = places.groupBy("gram").agg(F.sum("count").alias("total"), (F.sum("bytes") > group_bytes).alias("large")).where("total > 1").select("gram", "large")
     shared = stage_table(places.join(grams, "gram"), "shared-passages")
-    wanted = shared.groupBy("gram", "string", "bytes").agg(F.sum("count").alias("n"), F.min("text_id").alias("text_id"), F.min_by("start", "text_id").alias("start"))
-    content = texts.dropDuplicates(["text_id"]).join(wanted, "text_id").select("gram", "string", "bytes", "n", F.expr("substring(cast(text as binary), start + 1, bytes)").alias("content"))
-    repeats = content.repartition("gram").sortWithinPartitions("gram").mapInArrow(_find_repeats(length), REPEATS)
+    wanted = shared.groupBy("gram", "string", "bytes", "large").agg(F.sum("count").alias("n"), F.min("text_id").alias("text_id"), F.min_by("start", "text_id").alias("start"))
+    content = texts.dropDuplicates(["text_id"]).join(wanted, "text_id").select("gram", "string", "bytes", "n", F.expr("substring(cast(text as binary), start + 1, bytes)").alias("content"), "large")
+    dealt = content.repartition("gram", F.when(F.col("large"), F.col("string"))).sortWithinPartitions("large", "gram")
+    found = stage_table(dealt.mapInArrow(_find_repeats(length), REPEATS), "repeated-strings")
+    columns = ["gram", "string", "bytes", "first", "last"]
+    repeats = found.where("window is null").select(*columns).unionByName(_counted_windows(found, length).select(*columns))
     return shared.join(repeats, ["gram", "string", "bytes"]).groupBy("text_id").agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("spans"))
 
 
@@ -245,12 +292,13 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """One row per text: its key, the remaining bytes (``kept``), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).
 
     Repeats are judged on the texts as given, overlapping ones included. Every occurrence
     goes, the first too. Null and short texts lose nothing. ``kept`` may begin or end within
-    a character. Texts count as equal if their 64-bit hashes are.
+    a character. Texts count as equal if their 64-bit hashes are, and so do the windows of
+    strings that share a gram and together exceed ``group_bytes``.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
-    return rows.join(find_repeats(docs, text, length), "text_id", "left").select("key", _cut_out("text", "spans").alias("cut")).select(F.col("key").alias(key), "cut.*")
+    return rows.join(find_repeats(docs, text, length, group_bytes), "text_id", "left").select("key", _cut_out("text", "spans").alias("cut")).select(F.col("key").alias(key), "cut.*")
