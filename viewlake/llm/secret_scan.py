@@ -6,7 +6,8 @@ runs above and below the middle, and correlation of neighbours. A random key's p
 anywhere from 0 to 1 with equal chance, ordinary names and paths give values near 0. So the
 upper half of all values tells how many keys there are, and from that follows, for each
 class of length, the lowest p-value at which at most ``FALSE_SHARE`` of the reported
-strings are ordinary ones.
+strings are ordinary ones. A string counts once there, however often it occurs: copies say
+nothing new about how keys and names differ.
 
 Everything is built from Spark SQL functions; no text leaves the JVM.
 """
@@ -101,7 +102,8 @@ def _length_class(span: Column) -> Column:
 
 def _lowest_p_values(judged: DataFrame) -> dict[int, float]:
     """For each class of length, the lowest p-value to report. There are a handful of classes and ``STEPS`` counts in each."""
-    counts = judged.select(F.explode("judged").alias("c")).groupBy(_length_class(F.col("c")).alias("size"), F.least(F.floor(F.col("c.p") * STEPS), F.lit(STEPS - 1)).alias("step")).count()
+    strings = judged.select(F.explode("judged").alias("c")).select(_length_class(F.col("c")).alias("size"), F.least(F.floor(F.col("c.p") * STEPS), F.lit(STEPS - 1)).alias("step"), "c.string").distinct()
+    counts = strings.groupBy("size", "step").count()
     seen: dict[int, dict[int, int]] = {}
     for size, step, n in counts.collect():
         seen.setdefault(size, {})[step] = n
@@ -137,7 +139,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         spans.select("key", "random", known.alias("known")).select(
             "key",
             F.transform("known", lambda s: s.dropFields("value")).alias("known"),
-            F.transform(apart, lambda s: F.struct(s["start"], s["kind"], s["end"], randomness(s["value"]).alias("p"))).alias("judged"),
+            F.transform(apart, lambda s: F.struct(s["start"], s["kind"], s["end"], randomness(s["value"]).alias("p"), F.xxhash64(s["value"]).alias("string"))).alias("judged"),
         ),
         "secrets",
     )
@@ -146,7 +148,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     random = F.filter("judged", lambda s: s["p"] >= F.coalesce(limits[_length_class(s)], F.lit(2.0)))
     return judged.select(
         F.col("key").alias(key),
-        F.array_sort(F.concat("known", F.transform(random, lambda s: s.dropFields("p")))).alias("secrets"),
+        F.array_sort(F.concat("known", F.transform(random, lambda s: s.dropFields("p", "string")))).alias("secrets"),
     )
 
 
