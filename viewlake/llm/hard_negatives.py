@@ -40,7 +40,8 @@ def _modulo(x: np.ndarray, prime: int) -> None:
 def integer_products(left: np.ndarray, right: np.ndarray, bound: int) -> np.ndarray:
     """All inner products of the rows of two integer matrices, none of them larger than ``bound``, positive or negative.
 
-    Columns that one matrix has and the other lacks count nothing. With ``bound`` up to ``MAX_SCORE``, all numbers on the way are whole and exact in 64-bit floats.
+    Columns that one matrix has and the other lacks count nothing. With ``bound`` up to
+    ``MAX_SCORE``, all numbers on the way are whole and exact in 64-bit floats.
     """
     value, modulus, width = np.zeros((len(left), len(right))), 1, min(left.shape[1], right.shape[1])
     for prime in PRIMES:
@@ -110,8 +111,10 @@ def _best_matches(anchors: DataFrame, items: DataFrame, match: Callable[[dict, d
         for i in range(0, best.shape[1], 1 << 16):
             yield pa.RecordBatch.from_arrays([pa.array(row) for row in best[:, i : i + (1 << 16)]], ["anchor", "limit", "score", "id"])
 
-    # The stated anchors against all items, block by block.
-    left, right = (side.select(*(F.col(c).alias(f"{name}_{c}") for c in side.columns if c != "squared")) for side, name in ((items, "item"), (anchors, "anchor")))
+    # The stated anchors against all items. With one block of anchors per partition, a task has one part of the items to compare with one block.
+    blocks = stage_table(_blocks(anchors), "anchor-blocks")
+    dealt = blocks.repartition(max(1, blocks.count()))
+    left, right = (side.select(*(F.col(c).alias(f"{name}_{c}") for c in side.columns if c != "squared")) for side, name in ((items, "item"), (dealt, "anchor")))
     found = left.crossJoin(right).mapInArrow(search, "anchor bigint, limit bigint, score bigint, id bigint")
     order = Window.partitionBy("anchor", "limit").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -201,10 +204,10 @@ def mine_hard_negatives(
         raise ValueError(f"vectors are too long: scores may reach {bound}, and at most {MAX_SCORE} is exact")
 
     anchors = stage_table(rows.where("is_anchor").drop("is_anchor").distinct().withColumn("key", F.xxhash64("id", "label", "vector")), "anchors")
-    relatives = _best_matches(_blocks(anchors), items, _relatives(bound, n_positives), n_positives)
+    relatives = _best_matches(anchors, items, _relatives(bound, n_positives), n_positives)
     positives = stage_table(relatives.select("anchor", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
     limits = positives.groupBy(F.col("anchor").alias("key")).agg(F.collect_set("positive_score").alias("limits"))
-    rivals = _best_matches(_blocks(anchors.join(limits, "key")), items, _rivals(bound, n_negatives, least_percent), n_negatives)
+    rivals = _best_matches(anchors.join(limits, "key"), items, _rivals(bound, n_negatives, least_percent), n_negatives)
     negatives = rivals.select("anchor", F.col("limit").alias("positive_score"), "rank", F.col("id").alias("negative_id"), F.col("score").alias("negative_score"))
     named = anchors.select(F.col("key").alias("anchor"), F.col("id").alias("anchor_id"))
     return positives.join(negatives, ["anchor", "positive_score"]).join(named, "anchor").select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
