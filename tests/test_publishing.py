@@ -29,19 +29,27 @@ def test_failed_write_leaves_the_old_table(spark, workdir):
 def test_interrupted_swap_is_undone(spark, workdir):
     table = f"{workdir}/table"
     replace_parquet(spark.range(3), table)
-    shutil.move(table, f"{table}.previous-1")
+    shutil.move(table, f"{table}.previous")
     assert restore_table(spark, table)
     assert ids(spark.read.parquet(table)) == [0, 1, 2]
 
 
-def test_only_own_tables_are_deleted(spark, workdir):
+def test_any_number_of_runs_leaves_one_earlier_copy(spark, workdir):
     table = f"{workdir}/table"
     spark.range(5).write.parquet(table)
+    for n in range(1, 4):
+        replace_parquet(spark.range(n), table)
+    assert ids(spark.read.parquet(table)) == [0, 1, 2]
+    assert sorted(os.listdir(workdir)) == ["table", "table.previous"]
+    assert ids(spark.read.parquet(f"{table}.previous")) == [0, 1]
+
+
+def test_a_table_can_be_replaced_by_a_result_read_from_it(spark, workdir):
+    table = f"{workdir}/table"
     replace_parquet(spark.range(3), table)
-    replace_parquet(spark.range(4), table)
-    kept = glob.glob(f"{table}.previous-*")
-    assert ids(spark.read.parquet(table)) == [0, 1, 2, 3]
-    assert [ids(spark.read.parquet(k)) for k in kept] == [[0, 1, 2, 3, 4]]
+    for n in (6, 9):
+        replace_parquet(spark.read.parquet(table).union(spark.range(n - 3, n)), table)
+    assert ids(spark.read.parquet(table)) == list(range(9))
 
 
 def test_empty_month_table_can_be_read(spark, workdir):

@@ -1,10 +1,13 @@
 """Streams: arrivals in several batches with restarts end in the batch result."""
 
+import json
 import os
 import shutil
 
 from viewlake.operators import curate, landing, quality
+from viewlake.plans.jobs import curate_job
 from viewlake.schemas import LANDING_LINE
+from viewlake.sources.months import read_months
 from viewlake.sources.tables import snapshot_lines, traffic_snapshots
 from viewlake.streaming import refresh
 
@@ -54,5 +57,16 @@ def test_month_partitioned_refresh_equals_batch(spark, data_dir, workdir):
     for f in files:
         shutil.copy(f"{workdir}/files/{f}", f"{workdir}/in/{f}")
         run(refresh.start_incremental_refresh(refresh.snapshot_stream(spark, f"{workdir}/in"), f"{workdir}/daily", f"{workdir}/ckpt", by_month=True))
-    got = spark.read.parquet(f"{workdir}/daily").drop("month")
-    assert table(got) == table(curate.daily_metrics(snaps))
+    assert table(read_months(spark, f"{workdir}/daily").drop("month")) == table(curate.daily_metrics(snaps))
+
+
+def test_stream_finds_the_files_that_a_batch_finds(spark, workdir):
+    # Made-up repos, one of them in a folder that a listing skips.
+    for i, repo in enumerate(("org/site", "org/.github", "_own/x")):
+        os.makedirs(f"{workdir}/in/{repo}/2024-01-0{i + 1}")
+        with open(f"{workdir}/in/{repo}/2024-01-0{i + 1}/views.json", "w") as out:
+            out.write(json.dumps({"repo": repo, "stats": {"views": [{"timestamp": f"2024-0{i + 1}-01T00:00:00Z", "count": i, "uniques": 1}]}}) + "\n")
+        run(refresh.start_incremental_refresh(refresh.snapshot_stream(spark, f"{workdir}/in"), f"{workdir}/daily", f"{workdir}/ckpt", by_month=True))
+    batch = curate_job(spark, f"{workdir}/in", f"{workdir}/batch")
+    assert batch.count() == 3
+    assert table(read_months(spark, f"{workdir}/daily").drop("month")) == table(batch)

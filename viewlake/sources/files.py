@@ -7,7 +7,6 @@ written beside the target and takes its place by renaming, once complete.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,32 +20,31 @@ def scan_json_recursive(spark: SparkSession, uri: str, schema: T.StructType = SN
     """All JSON Lines files below ``uri``, at any depth, as one table.
 
     A malformed line becomes a row of nulls in the default permissive mode;
-    ``mode="FAILFAST"`` raises instead. Folders whose names begin with '.' or
-    '_' count too, except those that Spark's own writers leave.
+    ``mode="FAILFAST"`` raises instead. See :func:`tree_pattern` for folders whose
+    names begin with '.' or '_'.
     """
-    return spark.read.schema(schema).option("mode", mode).option("recursiveFileLookup", "true").json([uri, *hidden_folders(spark, uri)])
+    return without_spark_files(spark.read.schema(schema).option("mode", mode).option("recursiveFileLookup", "true").json(tree_pattern(uri)))
 
 
-# Folders of Spark's writers and streams; their files are not data.
-SPARK_FOLDERS = {"_temporary", "_spark_metadata"}
+# How far below the input a folder may lie whose name begins with '.' or '_': repo keys have up to three parts.
+HIDDEN_LEVELS = 3
 
 
-def hidden_folders(spark: SparkSession, uri: str) -> list[str]:
-    """Folders below ``uri``, at any depth, that Spark's file listing skips because of their name.
+def tree_pattern(uri: str, levels: int = HIDDEN_LEVELS) -> str:
+    """A pattern with which Spark, reading recursively, finds every file below ``uri``.
 
-    Spark reads a folder it is given by name, so these only need to be named.
+    Spark's listing skips folders whose names begin with '.' or '_', such as that of the repo
+    ``org/.github``, unless a pattern names them. This one names what such folders hold, up to
+    ``levels`` below ``uri``, beside ``uri`` itself. Only the folders above the last level are
+    listed for it; Spark lists all that lies deeper, in parallel, and streams do so for each batch.
     """
-    fs, root = _jvm_fs(spark, uri)
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    found: list[str] = []
-    level = root.toString().rstrip("/")
-    while fs.globStatus(new_path(f"{level}/*")):
-        for status in fs.globStatus(new_path(f"{level}/[._]*")) or ():
-            path = status.getPath().toString()
-            if status.isDirectory() and not SPARK_FOLDERS & set(path.split("/")):
-                found.append(path)
-        level += "/*"
-    return found
+    hidden = ("/*" * level + "/[._]*/[!._]*" for level in range(levels))
+    return f"{uri.rstrip('/')}{{,{','.join(hidden)}}}"
+
+
+def without_spark_files(files: DataFrame) -> DataFrame:
+    """Leaves out files in the folders that Spark's writers and streams keep for themselves."""
+    return files.where(~F.col("_metadata.file_path").rlike("/(_temporary|_spark_metadata)/"))
 
 
 def scan_json_file(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT) -> DataFrame:
@@ -56,7 +54,7 @@ def scan_json_file(spark: SparkSession, path: str, schema: T.StructType = SNAPSH
 
 def scan_json_inferred(spark: SparkSession, uri: str) -> DataFrame:
     """The same scan with the schema inferred and merged over all records (one more pass)."""
-    return spark.read.option("recursiveFileLookup", "true").json(uri)
+    return without_spark_files(spark.read.option("recursiveFileLookup", "true").json(tree_pattern(uri)))
 
 
 def scan_json_glob(spark: SparkSession, pattern: str, schema: T.StructType = SNAPSHOT) -> DataFrame:
@@ -95,53 +93,36 @@ def remove_own_folder(spark: SparkSession, uri: str) -> None:
         fs.delete(path, True)
 
 
-# When this process has published which tables; it deletes a replaced table only if that is its own.
-_published: dict[str, int] = {}
-
-
-def _completed(fs, table) -> int:
-    """When the table in a folder was completed, by the marker that Spark's writers leave; 0 without one."""
-    markers = fs.globStatus(table.suffix("/_SUCCESS")) or ()
-    return markers[0].getModificationTime() if len(markers) else 0
-
-
 def restore_table(spark: SparkSession, uri: str) -> bool:
     """Whether there is a table at ``uri``, after putting back the one that an interrupted replacement had set aside."""
-    fs, path = _jvm_fs(spark, uri)
-    if not fs.exists(path):
-        aside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{uri.rstrip('/')}.previous-*")) or ()
-        latest = max(aside, key=lambda status: status.getPath().getName(), default=None)
-        if latest is None:
-            return False
-        fs.rename(latest.getPath(), path)
-    return True
+    fs, path = _jvm_fs(spark, uri.rstrip("/"))
+    return bool(fs.exists(path) or (fs.exists(path.suffix(".previous")) and fs.rename(path.suffix(".previous"), path)))
 
 
 def replace_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replaces the table at ``uri`` with ``df`` and returns the published table.
 
     The new table is written beside the target. When it is complete, the old one is renamed to
-    ``<uri>.previous-<time>`` and the new one takes its place, so a failure at any moment
-    leaves a complete table (see :func:`restore_table`). The old table stays there as a
-    way back, unless this process had published it.
+    ``<uri>.previous`` and the new one takes its place, so a failure at any moment leaves a
+    complete table (see :func:`restore_table`). The copy that an earlier replacement left under
+    that name is what the new table is written over, so there is never more than one.
     """
     spark, uri = df.sparkSession, uri.rstrip("/")
-    next_uri, previous_uri = f"{uri}.next-{uuid.uuid4().hex}", f"{uri}.previous-{time.time_ns()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(next_uri)
     fs, target = _jvm_fs(spark, uri)
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     replaced = restore_table(spark, uri)
-    own = replaced and 0 < _completed(fs, target) == _published.get(uri)
-    if replaced and not fs.rename(target, new_path(previous_uri)):
+    previous, following = target.suffix(".previous"), target.suffix(f".next-{uuid.uuid4().hex}")
+    # Under a name of its own, the old copy is out of reach of another run.
+    if fs.exists(previous) and not fs.rename(previous, following):
+        raise OSError(f"cannot take over the earlier copy of {uri}")
+    try:
+        df.write.mode("overwrite").parquet(following.toString(), partitionBy=partition_by)
+    except Exception:
+        remove_own_folder(spark, following.toString())
+        raise
+    if replaced and not fs.rename(target, previous):
         raise OSError(f"cannot set aside the table at {uri}")
-    if not fs.rename(new_path(next_uri), target):
+    if not fs.rename(following, target):
         raise OSError(f"cannot publish the table at {uri}")
-    if own:
-        remove_own_folder(spark, previous_uri)
-    _published[uri] = _completed(fs, target)
     spark.catalog.refreshByPath(uri)
     return spark.read.schema(df.schema).parquet(uri)
 

@@ -20,25 +20,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.operators import curate, landing, quality
 from viewlake.schemas import SNAPSHOT
-from viewlake.sources.files import replace_parquet, restore_table
+from viewlake.sources.files import replace_parquet, restore_table, tree_pattern, without_spark_files
 from viewlake.sources.landing import MAX_FILE_AGE
+from viewlake.sources.months import month_table_exists, read_months
 
 
 def merge_into(table_uri: str, batch_daily: DataFrame, by_month: bool = False) -> DataFrame:
     """Merges a batch's daily metrics into the Parquet table (created on first use) and republishes it.
 
-    With ``by_month`` the table is partitioned by the month of ``date`` and a
-    batch rewrites only the months it touches, so the cost of a batch follows
-    the batch, not the table.
+    With ``by_month`` it is a month table (see :mod:`viewlake.sources.months`): a batch
+    rewrites only the months it touches, so the cost of a batch follows the batch, not the table.
     """
     from viewlake.plans.jobs import refresh_months, write_by_month
 
     spark = batch_daily.sparkSession
     if by_month:
-        if restore_table(spark, table_uri):
-            refresh_months(table_uri, batch_daily)
-            return spark.read.parquet(table_uri)
-        return write_by_month(batch_daily, table_uri)
+        if not month_table_exists(spark, table_uri):
+            return write_by_month(batch_daily, table_uri)
+        refresh_months(table_uri, batch_daily)
+        return read_months(spark, table_uri)
     if restore_table(spark, table_uri):
         merged = curate.merge_max(spark.read.parquet(table_uri), batch_daily).drop("updated")
     else:
@@ -55,10 +55,10 @@ def _reader(spark: SparkSession, schema: T.StructType, max_files_per_trigger: in
 def snapshot_stream(spark: SparkSession, input_uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New snapshot files (JSON Lines) below ``input_uri``, at any depth, as a stream with the declared schema.
 
-    Spark lists no folders below ``input_uri`` whose names begin with '.' or '_'; a pattern
-    such as ``<root>/*/*`` names them.
+    It finds the same files as :func:`viewlake.sources.files.scan_json_recursive`, those of
+    repos such as ``org/.github`` included.
     """
-    return _reader(spark, SNAPSHOT, max_files_per_trigger).json(input_uri)
+    return without_spark_files(_reader(spark, SNAPSHOT, max_files_per_trigger).json(tree_pattern(input_uri)))
 
 
 def record_stream(spark: SparkSession, uri: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,8 +75,7 @@ def _start(stream: DataFrame, handle, checkpoint_uri: str, available_now: bool)
 def start_incremental_refresh(snapshots: DataFrame, table_uri: str, checkpoint_uri: str, available_now: bool = True, by_month: bool = False) -> StreamingQuery:
     """Keeps the daily metrics table at ``table_uri`` current with a stream of snapshots.
 
-    ``by_month`` keeps the table partitioned by month and rewrites only the
-    months each batch touches (see :func:`merge_into`).
+    ``by_month`` keeps a month table, of which each batch rewrites only the months it touches (see :func:`merge_into`).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
