@@ -115,13 +115,13 @@ def test_an_odd_element_does_not_hide_the_others(spark):
 
 def test_schema_names_differ_by_case_and_lines_may_hold_carriage_returns(spark, workdir):
     df = lines_df(spark, ['{"Repo": 1,\r"repo": "x"}', '{"repo": "y", "a.b": true}'])
-    got = {r["field"]: (r["type"], r["present"]) for r in landing.inferred_fields(df, f"{workdir}/s").collect()}
+    got = {r["field"]: (r["type"], r["present"]) for r in landing.inferred_fields(df).collect()}
     assert got == {"Repo": ("bigint", 1), "repo": ("string", 2), "a.b": ("boolean", 1)}
 
 
-def test_schema_inference_merges_types(spark, workdir):
+def test_schema_inference_merges_types(spark):
     df = lines_df(spark, ['{"a": 1, "b": {"c": [1, 2.5]}}', '{"a": "x", "b": {"c": []}, "d": null}', "junk"])
-    got = {r["field"]: (r["type"], r["present"]) for r in landing.inferred_fields(df, f"{workdir}/s").collect()}
+    got = {r["field"]: (r["type"], r["present"]) for r in landing.inferred_fields(df).collect()}
     assert got == {
         "a": ("string", 2),
         "b": ("struct", 2),
@@ -129,3 +129,20 @@ def test_schema_inference_merges_types(spark, workdir):
         "b.c[]": ("double", 1),
         "d": ("string", 0),
     }
+
+
+def test_schema_inference_keeps_odd_fields(spark):
+    # Made-up lines: an object that is always empty, names that differ by case or need quotes, a name given twice.
+    df = lines_df(spark, ['{"a": {}, "n": 12.0, "A": 1}', '{"a": null, "o`b.c": {"OBJECT<": [null]}, "n": 3}', '{"k": 1, "k": "x", "big": 12345678901234567890123}', "5"])
+    got = {r["field"]: (r["type"], r["present"]) for r in landing.inferred_fields(df).collect()}
+    assert got == {
+        "a": ("struct", 1),
+        "A": ("bigint", 1),
+        "n": ("double", 2),
+        "o`b.c": ("struct", 1),
+        "o`b.c.OBJECT<": ("array", 1),
+        "o`b.c.OBJECT<[]": ("string", 0),
+        "k": ("string", 1),
+        "big": ("double", 1),
+    }
+    assert landing.inferred_fields(df.limit(0)).count() == 0

@@ -17,8 +17,8 @@ from viewlake.functions.keys import name_of, normalized_key, owner_of
 from viewlake.operators.curate import daily_metrics
 
 RECORD_FIELDS = ("timestamp", "utcisonow", "repo", "path", "stats")
-CANONICAL_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}T00:00:00Z$"
-ZONE_OFFSET_PATTERN = r"[+-]\d{2}:?\d{2}$"
+CANONICAL_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}T00:00:00Z\z"
+ZONE_OFFSET_PATTERN = r"[+-]\d{2}:?\d{2}\z"
 
 
 def elements(snapshots: DataFrame, *carry: str | Column) -> DataFrame:

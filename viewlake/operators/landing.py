@@ -14,6 +14,8 @@ after the first value, so a truncated or trailing-garbage line fails.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -223,7 +225,7 @@ def capture_day_of_path(uri: str | Column = "file_uri") -> Column:
     """The folder just before the file name read as ``yyyy-MM-dd``; null if invalid."""
     parts = _segments(_col(uri))
     seg = F.try_element_at(parts, F.lit(-2))
-    return F.when(seg.rlike(r"^\d{4}-\d{2}-\d{2}$"), seg.try_cast("date"))
+    return F.when(seg.rlike(r"^\d{4}-\d{2}-\d{2}\z"), seg.try_cast("date"))
 
 
 def is_staged(uri: str | Column = "file_uri") -> Column:
@@ -290,24 +292,26 @@ def _type_name(dt: T.DataType) -> str:
         return "struct"
     if isinstance(dt, T.ArrayType):
         return "array"
-    if isinstance(dt, (T.LongType, T.IntegerType)) or (isinstance(dt, T.DecimalType) and dt.scale == 0):
+    if isinstance(dt, T.LongType):
         return "bigint"
-    if isinstance(dt, (T.DoubleType, T.FloatType, T.DecimalType)):
+    # A number written with a fraction, or too large for a bigint, is a decimal or a double.
+    if isinstance(dt, (T.DoubleType, T.DecimalType)):
         return "double"
     if isinstance(dt, T.BooleanType):
         return "boolean"
     return "string"
 
 
-def _present(value: Column, dt: T.DataType, steps: tuple[str, ...]) -> Column:
-    """True when ``value`` holds a non-null value at ``steps`` (names, and '[]' for any element)."""
+def _present(value: Column, steps: tuple[str, ...]) -> Column:
+    """True when the variant ``value`` holds a non-null value at ``steps`` (names, and '[]' for any element)."""
     if not steps:
-        return value.isNotNull()
+        return value.isNotNull() & ~F.is_variant_null(value)
     head, rest = steps[0], steps[1:]
     if head == "[]":
-        element_type = dt.elementType
-        return F.coalesce(F.exists(value, lambda x: _present(x, element_type, rest)), F.lit(False))
-    return _present(value[head], dt[head].dataType, rest)
+        below = F.exists(value.cast("array<variant>"), lambda x: _present(x, rest))
+    else:
+        below = _present(F.try_element_at(value.cast("map<string, variant>"), F.lit(head)), rest)
+    return F.coalesce(below, F.lit(False))
 
 
 def _field_tests(dt: T.DataType, path: str, steps: tuple[str, ...], out: list) -> None:
@@ -320,34 +324,32 @@ def _field_tests(dt: T.DataType, path: str, steps: tuple[str, ...], out: list) -
         _field_tests(dt.elementType, f"{path}[]", steps + ("[]",), out)
 
 
-def inferred_fields(lines: DataFrame, scratch_uri: str) -> DataFrame:
-    """Spark's merged JSON schema of all usable lines, one row per field path.
+def _struct_of_variants(schema: str) -> T.StructType:
+    """The type that Spark reports for variants, which calls a struct an object. Quoted names stay as they are."""
+    return T.DataType.fromDDL(re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], schema))
+
+
+def inferred_fields(lines: DataFrame) -> DataFrame:
+    """The schema merged over all usable lines, one row per field path, with the number of records that hold a value there.
 
-    Spark's own inference supplies the merge rules: integers mixed with
-    fractions give double, any string or kind conflict gives string, only nulls
-    gives string. The usable lines are written once as text to ``scratch_uri``
-    so the JSON reader infers over them in parallel; one aggregate over a
-    second read with the inferred schema counts, per path, the records holding
-    a non-null value there (below an array: in some element). Only that one row
-    of counts reaches the driver. A line break between members is white space
-    and becomes a space; a session of its own tells names apart by case.
+    Lines become variants, whose schemas Spark merges map-side: integers mixed with
+    fractions give double, any other mix gives string, and so do fields that are only null.
+    Names are told apart by case. A second aggregate counts, per path, the records with a non-null
+    value there (below an array: in some element). Only the merged schema and one row of
+    counts reach the driver. Of a name that an object repeats, the last value counts.
     """
     spark = lines.sparkSession
-    one_line = F.translate("clean", "\r\n", "  ")
-    usable = classified(lines).where(F.col("reason").isNull()).select(one_line.alias("value"))
-    usable.write.mode("errorifexists").text(scratch_uri)
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    records = exact.read.option("allowSingleQuotes", "false").json(scratch_uri)
-    tests: list = []
-    for f in records.schema.fields:
-        if f.name != "_corrupt_record":
-            _field_tests(f.dataType, f.name, (f.name,), tests)
-    found = []
-    if tests:
-        record = F.struct(*[F.col("`" + f.name.replace("`", "``") + "`") for f in records.schema.fields])
-        counts = records.select(record.alias("r")).agg(
-            *[F.count(F.when(_present(F.col("r"), records.schema, steps), 1)).alias(f"c{i}") for i, (_, _, steps) in enumerate(tests)]
-        ).first()
-        found = [(path, kind, n) for (path, kind, _), n in zip(tests, counts)]
-    return spark.createDataFrame(found, "field string, type string, present bigint")
+    repeated_names = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(repeated_names)
+    spark.conf.set(repeated_names, "true")
+    try:
+        records = classified(lines).where(F.col("reason").isNull()).select(F.parse_json("clean").alias("record"))
+        schema = records.agg(F.schema_of_variant_agg("record")).first()[0]
+        tests: list = []
+        if schema.startswith("OBJECT"):
+            for f in _struct_of_variants(schema).fields:
+                _field_tests(f.dataType, f.name, (f.name,), tests)
+        counts = records.agg(*[F.count(F.when(_present(F.col("record"), steps), 1)).alias(f"c{i}") for i, (_, _, steps) in enumerate(tests)]).first() if tests else ()
+    finally:
+        spark.conf.set(repeated_names, before)
+    return spark.createDataFrame([(path, kind, n) for (path, kind, _), n in zip(tests, counts)], "field string, type string, present bigint")

@@ -66,7 +66,7 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_snapshot_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The merged nested schema of all usable landing lines, with how many records carry each field."""
-    return landing.inferred_fields(snapshot_lines(spark, folder), scratch_dir(spark, "landing-schema"))
+    return landing.inferred_fields(snapshot_lines(spark, folder))
 
 
 # DuckDB statements of the same results over the ``snapshot_lines`` view.
