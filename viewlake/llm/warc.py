@@ -35,17 +35,18 @@ def payload_digest(payload: bytes) -> str:
 def _record(page_id: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
     """One record, compressed on its own. A revisit keeps the page's HTTP header but not its payload."""
     kind = "response" if original is None else "revisit"
+    digest = payload_digest(payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if original is None else http
     target = "".join(c if c.isprintable() and c != " " else "".join(f"%{b:02X}" for b in c.encode()) for c in url or "")
     headers = [
         ("WARC-Type", kind),
-        ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"),
+        ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}:{digest}>"),
         ("WARC-Date", RECORD_DATE),
         *([("WARC-Target-URI", target)] if url is not None else []),
-        ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"),
+        ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("WARC-Block-Digest", f"sha1:{payload_digest(block)}"),
-        *([("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), ("WARC-Refers-To", f"<urn:page:{original}>")] if original is not None else []),
+        *([("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), ("WARC-Refers-To", f"<urn:page:{original}:{digest}>")] if original is not None else []),
         ("Content-Type", "application/http; msgtype=response"),
         ("Content-Length", str(len(block))),
     ]
@@ -59,26 +60,25 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, fi
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     id is a response and the others refer to it; smaller payloads are always responses.
     Null html is an empty payload. A page without an id is a response of its own and is
-    never referred to. Exactly repeated rows with an id give equal responses.
+    never referred to. Rows that share an id are separate records, told apart by their payloads.
+
+    The pages cross the network once, in the sort by id. Which of them repeat others is found
+    from ids and digests alone and travels through the same sort, as a mark ahead of the page.
     """
     spark = pages.sparkSession
     bound_batches(spark)
-    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
-    large = rows.where(F.octet_length("html") >= min_revisit_bytes).where("page_id is not null")
-    digests = large.select("page_id", F.unhex(F.sha1(F.col("html").cast("binary"))).alias("digest"))
+    text = F.coalesce(F.col(html), F.lit(""))
+    digest = F.unhex(F.sha1(text.cast("binary"))).alias("digest")
+    digests = pages.where(F.col(page_id).isNotNull() & (F.octet_length(text) >= min_revisit_bytes)).select(F.col(page_id).alias("page_id"), digest)
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("last != refers_to")
-    revisits = digests.join(firsts, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
-    records = (
-        rows.join(revisits, "page_id", "left")
-        .withColumn("order", F.xxhash64("url", "html"))
-        .repartitionByRange(F.col("page_id").asc_nulls_first(), "order")
-        .sortWithinPartitions(F.col("page_id").asc_nulls_first(), "order")
-        .select("page_id", "url", "html", "refers_to")
-    )
+    marks = digests.join(firsts, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
+    rows = pages.select(F.col(page_id).alias("page_id"), digest, F.col(url).alias("url"), text.alias("html"))
+    place = (F.col("page_id").asc_nulls_first(), F.col("digest"))
+    records = rows.unionByName(marks, allowMissingColumns=True).repartitionByRange(*place).sortWithinPartitions(*place, F.col("html").isNotNull(), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: list[dict] = []
-        pending, count, first = io.BytesIO(), 0, None
+        pending, count, first, mark = io.BytesIO(), 0, None, None
 
         def roll() -> None:
             data = pending.getvalue()
@@ -88,9 +88,12 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, fi
             done.append({"file": name, "records": count, "bytes": len(data), "sha1": digest})
 
         for batch in batches:
-            for page, address, text, original in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for page, digest, address, text, original in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if text is None:
+                    mark = (page, digest, original)
+                    continue
                 first = first if count else page
-                pending.write(_record(page, address, text.encode(), original))
+                pending.write(_record(page, address, text.encode(), mark[2] if mark and mark[:2] == (page, digest) else None))
                 count += 1
                 if pending.tell() >= file_bytes:
                     roll()
@@ -117,7 +120,7 @@ def _parse(stream: gzip.GzipFile) -> Iterator[dict]:
             raise ValueError(f"damaged record {headers['warc-record-id']}")
         http, _, payload = block.partition(b"\r\n\r\n")
         length = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-        page, original = (headers.get(k, "").removeprefix("<urn:page:").rstrip(">") for k in ("warc-record-id", "warc-refers-to"))
+        page, original = (headers.get(k, "").removeprefix("<urn:page:").partition(":")[0] for k in ("warc-record-id", "warc-refers-to"))
         yield {
             "page_id": int(page) if page else None,
             "url": headers.get("warc-target-uri"),
