@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.dates import day_of
+from viewlake.functions.keys import normalized_key
 
 
 def observations(snapshots: DataFrame) -> DataFrame:
@@ -58,6 +59,37 @@ def for_repo(df: DataFrame, repo: str | None) -> DataFrame:
     return df.where(F.col("repo") == F.lit(repo))
 
 
+def registered_keys(texts: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each distinct repo text of ``texts``, the registry key it means: ``text, key, reason``.
+
+    That is the equal key, or else the only key equal to it but for letter case and surrounding white space.
+    Without one, ``key`` is null and ``reason`` is 'missing' (a null text), 'unknown' or 'ambiguous'.
+    """
+    distinct = texts.select(F.col("repo").alias("text")).distinct()
+    exact = registry.select(F.col("repo").alias("exact")).distinct()
+    alike = exact.groupBy(normalized_key("exact").alias("normalized")).agg(F.count("*").alias("n"), F.min("exact").alias("only"))
+    matched = distinct.join(exact, F.col("text") == F.col("exact"), "left").join(alike, normalized_key("text") == F.col("normalized"), "left")
+    key = F.coalesce("exact", F.when(F.col("n") == 1, F.col("only")))
+    reason = F.when(F.col("text").isNull(), "missing").when(F.col("n") > 1, "ambiguous").otherwise("unknown")
+    return matched.select("text", key.alias("key"), F.when(key.isNull(), reason).alias("reason"))
+
+
+def registered_daily_metrics(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
+    """Daily metrics under the keys that :func:`registered_keys` found; texts without one are left out.
+
+    The feed is first brought to one row per repo text and day, so only those rows are matched.
+    """
+    known = keys.where("key is not null")
+    daily = daily_metrics(snapshots).join(known, F.col("repo") == F.col("text"))
+    return max_per_day(daily.select(F.col("key").alias("repo"), "date", "count", "uniques"))
+
+
+def unregistered_snapshots(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
+    """Whole snapshots whose repo text means no registry key, with the reason."""
+    lost = keys.where("key is null").select("text", "reason")
+    return snapshots.join(lost, F.col("repo").eqNullSafe(F.col("text"))).drop("text")
+
+
 def snapshot_headers(snapshots: DataFrame) -> DataFrame:
     """Repo, capture text and header totals of every snapshot, unparsed."""
     return snapshots.select(

@@ -6,6 +6,8 @@ windows here never see the raw feed and a busy repo adds one row per calendar da
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,28 @@ def monthly_traffic(daily: DataFrame) -> DataFrame:
     )
 
 
+def forecast_views(daily: DataFrame, start: dt.date, days: int = 14, history_days: int = 182) -> DataFrame:
+    """Expected views of each repo on ``days`` days from ``start`` on, from its daily table before ``start``.
+
+    Views vary by factors rather than by amounts, so counts are averaged as logarithms: those of the same
+    weekday, with the repo's overall average counted as one more such day. That steadies the forecast of repos
+    with a short history. Only the last ``history_days`` before the repo's latest day count. Rows without
+    repo, date or count are left out, and negative counts are taken as 0.
+    """
+    latest = F.max("date").over(Window.partitionBy("repo"))
+    known = daily.where("repo is not null and count is not null").where(F.col("date") < F.lit(start)).withColumn("latest", latest)
+    logs = known.where(F.datediff("latest", "date") < history_days).select("repo", F.weekday("date").alias("weekday"), F.log1p(F.greatest("count", F.lit(0))).alias("views"))
+    weekdays = logs.groupBy("repo", "weekday").agg(F.sum("views").alias("views"), F.count("*").alias("n"))
+    repos = weekdays.groupBy("repo").agg(
+        (F.sum("views") / F.sum("n")).alias("average"),
+        F.map_from_entries(F.collect_list(F.struct("weekday", F.struct("views", "n")))).alias("of_weekday"),
+    )
+    dates = F.explode(F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1))))
+    same = F.try_element_at("of_weekday", F.weekday("date"))
+    expected = (F.coalesce(same["views"], F.lit(0.0)) + F.col("average")) / (F.coalesce(same["n"], F.lit(0)) + 1)
+    return repos.select("repo", "average", "of_weekday", dates.alias("date")).select("repo", "date", F.expm1(expected).alias("forecast"))
+
+
 def daily_changes(published: DataFrame, new: DataFrame) -> DataFrame:
     """The repo days that ``new`` would add to the published daily table, lose from it, or change.
 

@@ -8,6 +8,7 @@ builds the same table from the files themselves.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlake.operators import curate, landing
 from viewlake.plans.series import CURRENT_SERIES
@@ -69,6 +70,39 @@ def infer_snapshot_schema(spark: SparkSession, folder: str) -> DataFrame:
     return landing.inferred_fields(snapshot_lines(spark, folder))
 
 
+def compact_lines(lines: DataFrame, target_uri: str) -> DataFrame:
+    """Rewrites the lines of ``landing/traffic/`` files as few large files per capture month, and reports per month.
+
+    Blank lines are left out; all others keep their file, number and text, so they can be parsed, set
+    aside or curated from ``target_uri`` as from the many files they came from. A file's month is that of
+    the day in its path, null without one. Before the report is returned, the lines read back are compared with
+    the source, by number and by a sum of hashes that their order does not change.
+    """
+    month = F.date_format(landing.capture_day_of_path("file_uri"), "yyyy-MM")
+    source = landing.traffic_files_only(lines).select("file_uri", "line_no", "text", month.alias("month"), (landing.clean_text("text") == "").alias("blank"))
+    digest = F.xxhash64("file_uri", "line_no", "text").cast("decimal(38,0)")
+    # One row per month, taken before the target changes: it may be the source itself.
+    months = source.groupBy("month").agg(
+        F.count_distinct("file_uri").alias("source_files"),
+        F.count_if(~F.col("blank")).alias("lines"),
+        F.count_if("blank").alias("blank_lines"),
+        F.sum(F.when(~F.col("blank"), digest)).alias("digest"),
+    ).collect()
+    # Adaptive execution cuts large months into files of its advisory size, and joins small ones.
+    kept = source.where("not blank").drop("blank").hint("rebalance", "month").sortWithinPartitions("month", "file_uri", "line_no")
+    compacted = replace_parquet(kept, target_uri, partition_by=["month"])
+    found = {r["month"]: (r["n"], r["digest"]) for r in compacted.groupBy("month").agg(F.count("*").alias("n"), F.sum(digest).alias("digest")).collect()}
+    if found != {m["month"]: (m["lines"], m["digest"]) for m in months if m["lines"]}:
+        raise RuntimeError(f"the lines compacted to {target_uri} differ from their source")
+    rows = [(m["month"], m["source_files"], m["lines"], m["blank_lines"]) for m in months]
+    return lines.sparkSession.createDataFrame(rows, "month string, source_files bigint, lines bigint, blank_lines bigint")
+
+
+def compact_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing lines rewritten as few large files per capture month; one row per month."""
+    return compact_lines(snapshot_lines(spark, folder), scratch_dir(spark, "compacted-landing"))
+
+
 # DuckDB statements of the same results over the ``snapshot_lines`` view.
 
 CLEAN_SQL = r"regexp_replace(regexp_replace(text, '^\x{FEFF}', ''), '^\s+|\s+$', '', 'g')"
@@ -123,6 +157,13 @@ LANDING_FILE_AUDIT_SQL = (
     f"max(arrived_at) AS arrived_at FROM ({CLASSIFIED_SQL}) GROUP BY file_uri"
 )
 
+COMPACT_LANDING_ZONE_SQL = (
+    "SELECT strftime(CASE WHEN regexp_matches(string_split(file_uri, '/')[-2], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+    "THEN TRY_CAST(string_split(file_uri, '/')[-2] AS DATE) END, '%Y-%m') AS month, count(DISTINCT file_uri) AS source_files, "
+    "count(*) FILTER (WHERE clean <> '') AS lines, count(*) FILTER (WHERE clean = '') AS blank_lines "
+    f"FROM (SELECT *, {CLEAN_SQL} AS clean FROM snapshot_lines WHERE starts_with(file_uri, 'landing/traffic/')) GROUP BY 1"
+)
+
 _RAW_OBSERVATIONS_SQL = (
     "SELECT json_extract_string(clean, '$.repo') AS repo, json_extract_string(e, '$.timestamp') AS timestamp, "
     "CASE WHEN regexp_matches(json_extract_string(e, '$.count'), '^-?[0-9]+(\\.0+)?$') "

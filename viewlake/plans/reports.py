@@ -14,6 +14,7 @@ from viewlake.sources.tables import table, traffic_snapshots
 
 PUBLISHED_BEFORE = dt.date(2024, 6, 1)
 KEPT_SINCE = dt.date(2024, 2, 1)
+FORECAST_FROM = dt.date(2024, 6, 16)
 
 
 def traffic_spikes(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +31,26 @@ TRAFFIC_SPIKES_SQL = (
 )
 
 
+def forecast_daily_views(spark: SparkSession, folder: str, as_of: dt.date = FORECAST_FROM) -> DataFrame:
+    """Each repo's expected daily views in the two weeks from ``as_of`` on, from the snapshots captured before."""
+    known = captured(traffic_snapshots(spark, folder)).where(F.col("capture_date") < F.lit(as_of))
+    return reports.forecast_views(curate.daily_metrics(known), as_of)
+
+
+_HISTORY = (
+    "SELECT repo, date, isodow(date) AS weekday, ln(1 + greatest(count, 0)) AS views, max(date) OVER (PARTITION BY repo) AS latest "
+    f"FROM ({captured_daily_sql("CAST(CT AS DATE) < DATE '2024-06-16'")}) WHERE repo IS NOT NULL AND count IS NOT NULL AND date < DATE '2024-06-16'"
+)
+
+FORECAST_DAILY_VIEWS_SQL = (
+    f"WITH h AS (SELECT * FROM ({_HISTORY}) WHERE latest - date < 182) "
+    "SELECT r.repo, d.date, exp((coalesce(sum(h.views), 0) + r.average) / (count(h.views) + 1)) - 1 AS forecast "
+    "FROM (SELECT repo, avg(views) AS average FROM h GROUP BY repo) r "
+    "CROSS JOIN (SELECT CAST(unnest(generate_series(DATE '2024-06-16', DATE '2024-06-29', INTERVAL 1 DAY)) AS DATE) AS date) d "
+    "LEFT JOIN h ON h.repo = r.repo AND h.weekday = isodow(d.date) GROUP BY r.repo, d.date, r.average"
+)
+
+
 def monthly_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly views per repo, per owner and overall, each beside the month before."""
     return reports.monthly_traffic(curate.daily_metrics(traffic_snapshots(spark, folder)))
