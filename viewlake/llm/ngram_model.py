@@ -146,7 +146,7 @@ class Vocabulary:
         return numbers[back], counts[back]
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=None)
 def _mapped(uri: str, dtype: str) -> np.ndarray:
     return map_array(uri, dtype)
 
@@ -186,12 +186,14 @@ class PairModel:
         shard = _shard(mix(wanted), self.shards)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(self.shards + 1, dtype=np.uint64))
-        counts = np.zeros(len(wanted), dtype=np.uint32)
+        counts = np.zeros(len(wanted), dtype=np.uint64)
         for s in range(self.shards):
             own = order[cuts[s] : cuts[s + 1]]
             if len(own) and len(keys := _mapped(f"{self.vocabulary.folder}/pairs-{s}.keys", "<u8")):
                 at = np.minimum(np.searchsorted(keys, wanted[own]), len(keys) - 1)
-                counts[own] = np.where(keys[at] == wanted[own], _mapped(f"{self.vocabulary.folder}/pairs-{s}.counts", "<u4")[at], 0)
+                stored = _mapped(f"{self.vocabulary.folder}/pairs-{s}.counts", "<u4")
+                stored = stored if len(stored) == len(keys) else stored.view("<u8")
+                counts[own] = np.where(keys[at] == wanted[own], stored[at], 0)
         return counts[back]
 
     def _statistic(self, name: str, numbers: np.ndarray) -> np.ndarray:
@@ -265,7 +267,8 @@ def fit_pair_model(texts: DataFrame, text: str = "text") -> PairModel:
         shard = part["shard"][0].as_py()
         keys, counts = _merged(part)
         _write_array(f"{folder}/pairs-{shard}.keys", keys)
-        _write_array(f"{folder}/pairs-{shard}.counts", counts.astype("<u4"))
+        # Four bytes a count, or eight if any count needs them; the length of the file tells which.
+        _write_array(f"{folder}/pairs-{shard}.counts", counts.astype("<u4" if counts.max() < 1 << 32 else "<u8"))
         once = [(counts == k).astype(np.uint64) for k in (1, 2)]
         leading = _summed(keys >> BITS, counts, *once, (counts > 2).astype(np.uint64))
         following = _summed(keys & LOW, np.ones(len(keys), dtype=np.uint64))

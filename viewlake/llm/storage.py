@@ -9,6 +9,7 @@ addresses (``s3://``, ``hdfs://``, ``gs://``) go through pyarrow's file systems.
 from __future__ import annotations
 
 import mmap
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -60,20 +61,29 @@ def open_file(uri: str) -> BinaryIO:
     return system.open_input_stream(path, compression=None)
 
 
+# From Python 3.13 on, a mapping need not keep its file open, so a worker can map more files than it may have open.
+_UNTRACKED = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+
+
 def map_array(uri: str, dtype: str) -> np.ndarray:
     """The file's numbers as a memory-mapped array: pages are read as needed and shared by all workers.
 
     A file that is not on a mounted folder is first copied to this machine, into a
     nameless file that ends with the mapping.
     """
+
+    def mapped(file: BinaryIO) -> np.ndarray:
+        return np.frombuffer(mmap.mmap(file.fileno(), size, access=mmap.ACCESS_READ, **_UNTRACKED), dtype=dtype)
+
     system, path = _resolve(uri)
     size = system.get_file_info(path).size
     if not size:
         return np.zeros(0, dtype=dtype)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, dtype=dtype, mode="r")
+        with open(path, "rb") as file:
+            return mapped(file)
     with tempfile.TemporaryFile() as copy, system.open_input_stream(path, compression=None) as source:
         while part := source.read(1 << 22):
             copy.write(part)
         copy.flush()
-        return np.frombuffer(mmap.mmap(copy.fileno(), size, access=mmap.ACCESS_READ), dtype=dtype)
+        return mapped(copy)
