@@ -1,8 +1,8 @@
 """Drops texts of poor quality by limits that follow each language and source.
 
 What is normal differs between languages and sources, so each measure is limited by the
-quartiles of its own group, read from a mergeable quantile sketch. Groups with few texts
-use the merged sketches of their language. Only Spark SQL functions are used.
+quartiles of its own group, read from a mergeable quantile sketch. The fewer texts a group has, the
+more its limits lean on those of its language, from the merged sketches. Only Spark SQL functions are used.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ MAX_REPEATED_PERCENT = 30
 # How far beyond the upper (or below the lower) quartile a text may lie: so many times the
 # distance between the quartiles, and at least the slack given for the measure.
 SPREAD = 3.0
-SLACK = {"symbol_share": 0.05, "line_share": 0.2, "repeat_share": 0.1, "word_length": 2.0}
-MIN_GROUP = 100
+SLACK = {"symbol_share": 0.05, "line_share": 0.3, "repeat_share": 0.1, "word_length": 2.0}
+# A group's limits and its language's count alike in a group of this many texts.
+EVEN_GROUP = 20
 SKETCH_SIZE = 800
 
 
@@ -58,9 +59,9 @@ def _let(value: Column, body) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds struct column ``measures``: counts of words, their characters, symbols, repeated lines and repeated words.
+    """Adds struct column ``measures``: counts of words, their characters, symbols, lines, repeated lines and repeated words.
 
-    Null texts have no words. A line counts as repeated if it holds a word and equals an
+    Null texts have no words. Only lines that hold a word count; one is repeated if it equals an
     earlier line of the text.
     """
     value = F.coalesce(F.col(text), F.lit(""))
@@ -72,6 +73,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             F.size("_words").cast("long").alias("n_words"),
             F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
             (F.char_length(value) - F.char_length(F.regexp_replace(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            F.size(lines).cast("long").alias("n_lines"),
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
         ),
@@ -82,7 +84,7 @@ def _shares() -> dict[str, Column]:
     n = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
     return {
         "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-        "line_share": F.col("n_dup_lines") / n,
+        "line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / n,
         "word_length": F.col("word_chars") / n,
     }
@@ -95,11 +97,16 @@ def group_limits(measured: DataFrame) -> DataFrame:
     languages = groups.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in names)).withColumnRenamed("lang", "_lang")
     both = groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
 
+    weight = F.col("n") / (F.col("n") + EVEN_GROUP)
+
     def limits(name: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(SPREAD * (high - low), F.lit(SLACK[name]))
-        return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(f"{name}_limits")
+        def reach(sketch: Column) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            beyond = F.greatest(SPREAD * (high - low), F.lit(SLACK[name]))
+            return F.struct((low - beyond).alias("low"), (high + beyond).alias("high"))
+
+        own, common = reach(F.col(name)), reach(F.col(f"all_{name}"))
+        return F.struct(*((weight * own[end] + (1 - weight) * common[end]).alias(end) for end in ("low", "high"))).alias(f"{name}_limits")
 
     return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *(limits(c) for c in names))
 

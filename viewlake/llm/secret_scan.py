@@ -14,6 +14,8 @@ Everything is built from Spark SQL functions; no text leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ from viewlake.llm.storage import stage_table
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
-# Unmarked strings with a letter and a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
+# Stands for every character of a known form while unmarked strings are searched: a code that no character has.
+MASK = "\uffff"
+# Unmarked strings with a letter and a digit, whole and apart from known forms.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_{MASK}-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{{16,}}+(?!{MASK})"
 
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 12, 18, 16
 KINDS = ("assign", "access", "hex", "random")
@@ -38,22 +42,52 @@ BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 _SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
+# Adding to an array copies it, so the matches of a text are placed in parts of this many.
+PART = 128
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Computes ``value`` once for use at several places of ``body``."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _pieces(text: Column, found: Column, pattern: str) -> Column:
+    """The text cut into what precedes each match of ``found`` (``gap``) and the match itself (``hit``, null at the end)."""
+    return F.zip_with(F.split(text, pattern, -1), found, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
 
 
 def _spans(text: Column, found: Column, pattern: str, kind: int) -> Column:
     """Start, kind, end (code points, end exclusive) and text of each match in ``found``."""
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["hit"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["hit"].alias("value"))
-        grown = F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-        return F.when(pair["hit"].isNull(), state).otherwise(grown)
+    def width(piece: Column) -> Column:
+        return F.char_length(piece["gap"]) + F.coalesce(F.char_length(piece["hit"]), F.lit(0))
+
+    def step(state: Column, piece: Column) -> Column:
+        end = state["at"] + width(piece)
+        span = F.struct((end - F.char_length(piece["hit"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["hit"].alias("value"))
+        return F.when(piece["hit"].isNull(), state).otherwise(F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
+
+    def placed(part: Column, begin: Column) -> Column:
+        return F.aggregate(part, F.struct(begin.alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+
+    def joined(parts: Column) -> Column:
+        begins = F.aggregate(parts, F.array(F.lit(0)), lambda begins, part: F.concat(begins, F.array(F.aggregate(part, F.element_at(begins, -1), lambda at, piece: at + width(piece)))))
+        return F.flatten(F.zip_with(parts, F.slice(begins, F.lit(1), F.size(parts)), placed))
 
     none = F.array().cast(_SPANS)
-    pairs = F.zip_with(F.split(text, pattern, -1), found, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(none)
+    parts = _let(_pieces(text, found, pattern), lambda x: F.transform(F.sequence(F.lit(0), F.floor((F.size(x) - 1) / PART).cast("int")), lambda i: F.slice(x, i * PART + 1, F.lit(PART))))
+    return F.when(F.size(found) > 0, _let(parts, joined)).otherwise(none)
+
+
+def _masked(text: Column, pattern: str, counts: Callable[[Column], Column]) -> Column:
+    """The text with ``MASK`` for each character of the matches for which ``counts`` holds."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def written(piece: Column) -> Column:
+        hit = F.when(counts(piece["hit"]), F.repeat(F.lit(MASK), F.char_length(piece["hit"]))).otherwise(piece["hit"])
+        return F.concat(piece["gap"], F.coalesce(hit, F.lit("")))
+
+    return F.when(text.rlike(pattern), F.array_join(F.transform(_pieces(text, found, pattern), written), "")).otherwise(text)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -125,21 +159,27 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     reported only where no known form is. Null and empty texts have no secrets; repeated rows
     are judged alike.
     """
+    def is_assigned(hit: Column) -> Column:
+        return F.char_length(F.regexp_extract(hit, ASSIGN, 1)) >= MIN_ASSIGNED
+
+    def is_access(hit: Column) -> Column:
+        return F.char_length(hit) >= MIN_ACCESS
+
+    long_hex = HEX.replace("+", f"{{{MIN_HEX},}}")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX.replace("+", f"{{{MIN_HEX},}}"), "random": CANDIDATE}
-    found = rows.select("*", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()))
-    spans = found.select("key", *(_spans(F.col("text"), F.col(k), p, KINDS.index(k)).alias(k) for k, p in patterns.items()))
-    known = F.concat(
-        F.filter("assign", lambda s: F.char_length(F.regexp_extract(s["value"], ASSIGN, 1)) >= MIN_ASSIGNED),
-        F.filter("access", lambda s: F.char_length(s["value"]) >= MIN_ACCESS),
-        F.col("hex"),
-    )
-    apart = F.filter("random", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    # Each step is a column of its own, so that it is computed once.
+    masked = rows.withColumn("rest", _masked(F.col("text"), ASSIGN, is_assigned))
+    masked = masked.withColumn("rest", _masked(F.col("rest"), ACCESS, is_access))
+    masked = masked.withColumn("rest", _masked(F.col("rest"), long_hex, lambda hit: F.lit(True)))
+    patterns = {"assign": ("text", ASSIGN), "access": ("text", ACCESS), "hex": ("text", long_hex), "random": ("rest", CANDIDATE)}
+    found = masked.select("*", *(F.regexp_extract_all(c, F.lit(p), F.lit(0)).alias(k) for k, (c, p) in patterns.items()))
+    spans = found.select("key", *(_spans(F.col(c), F.col(k), p, KINDS.index(k)).alias(k) for k, (c, p) in patterns.items()))
+    known = F.concat(F.filter("assign", lambda s: is_assigned(s["value"])), F.filter("access", lambda s: is_access(s["value"])), F.col("hex"))
     judged = stage_table(
-        spans.select("key", "random", known.alias("known")).select(
+        spans.select(
             "key",
-            F.transform("known", lambda s: s.dropFields("value")).alias("known"),
-            F.transform(apart, lambda s: F.struct(s["start"], s["kind"], s["end"], randomness(s["value"]).alias("p"), F.xxhash64(s["value"]).alias("string"))).alias("judged"),
+            F.transform(known, lambda s: s.dropFields("value")).alias("known"),
+            F.transform("random", lambda s: F.struct(s["start"], s["kind"], s["end"], randomness(s["value"]).alias("p"), F.xxhash64(s["value"]).alias("string"))).alias("judged"),
         ),
         "secrets",
     )
