@@ -1,7 +1,8 @@
 """Removes lines that a site repeats on many of its pages, such as menus and notices.
 
 A line counts by the share of the site's pages that hold it, so a large site needs more
-repetitions than a small one. Near copies of a page repeat its content too. They differ from
+repetitions than a small one. On a small site few pages say little about that share, so what counts
+is how large it is at least, with 95 % confidence. Near copies of a page repeat its content too. They differ from
 pages under a common menu in what they hold besides: slightly changed versions of the repeated
 lines, not text of their own. All of them together count as one page.
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from viewlake.llm.storage import stage_table
 
 MAX_SHARE = 0.05
-MIN_PAGES = 5
+# Standard deviations of a 95 % confidence interval.
+CONFIDENCE = 1.96
 
 
 def _line_id(line: Column) -> Column:
@@ -33,8 +35,11 @@ def _word_pairs(lines: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(lines, pairs)))
 
 
-def _often(pages: Column, max_share: float, min_pages: int) -> Column:
-    return (pages >= min_pages) & (pages > max_share * F.col("total"))
+def _often(pages: Column, max_share: float) -> Column:
+    """Whether a line on two or more ``pages`` of ``total`` stands on a larger share: the lower end of Wilson's interval."""
+    n, z = F.col("total"), CONFIDENCE
+    least = (pages + z * z / 2 - z * F.sqrt(F.greatest(pages * (n - pages) / n, F.lit(0)) + z * z / 4)) / (n + z * z)
+    return (pages >= 2) & (least > max_share)
 
 
 def _with_site(pages: DataFrame, sites: DataFrame) -> DataFrame:
@@ -55,30 +60,30 @@ def _lines_on_copies(pages: DataFrame, often: DataFrame) -> DataFrame:
     return copies.select("_site", "page", F.explode("found").alias("line")).distinct().groupBy("_site", "line").agg(F.count("*").alias("copies"))
 
 
-def boilerplate_lines(docs: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """For each site with any, the ids of the lines on more than ``max_share`` of its pages and at least ``min_pages``.
+def boilerplate_lines(docs: DataFrame, site: str, text: str, max_share: float = MAX_SHARE) -> DataFrame:
+    """For each site with any, the ids of the lines on more than ``max_share`` of its pages.
 
     Exact copies of a page count as one page, and so do all near copies that hold a line. A
     site has at most its average number of lines per page divided by ``max_share`` such lines.
     """
     pages = docs.select(F.col(site).alias("_site"), F.xxhash64(text).alias("page"), F.col(text).alias("text")).where("text is not null")
     lines = pages.select("_site", "page", F.explode(F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), _line_id))).alias("line"))
-    on_pages = lines.distinct().groupBy("_site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    on_pages = lines.distinct().groupBy("_site", "line").agg(F.count("*").alias("pages")).where("pages > 1")
     totals = pages.select("_site", "page").distinct().groupBy("_site").agg(F.count("*").alias("total"))
-    often = stage_table(_with_site(on_pages, totals).where(_often(F.col("pages"), max_share, min_pages)), "frequent-lines")
+    often = stage_table(_with_site(on_pages, totals).where(_often(F.col("pages"), max_share)), "frequent-lines")
     copies = _lines_on_copies(pages, often).select(F.col("_site").alias("_of"), F.col("line").alias("_line"), "copies")
     counted = often.join(copies, F.col("_site").eqNullSafe(F.col("_of")) & (F.col("line") == F.col("_line")), "left")
     different = F.col("pages") - F.coalesce(F.col("copies") - 1, F.lit(0))
-    return counted.where(_often(different, max_share, min_pages)).groupBy("_site").agg(F.collect_list("line").alias("_repeated"))
+    return counted.where(_often(different, max_share)).groupBy("_site").agg(F.collect_list("line").alias("_repeated"))
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE) -> DataFrame:
     """All rows of ``docs``, ``text`` without the lines that its site repeats, and ``n_dropped`` (replacing one of that name).
 
     Lines are compared without surrounding blanks; blank lines stay. A page of nothing but
     repeated lines becomes empty. Null texts stay null; rows without a site are one site.
     """
-    repeated = stage_table(boilerplate_lines(docs, site, text, max_share, min_pages), "repeated-lines")
+    repeated = stage_table(boilerplate_lines(docs, site, text, max_share), "repeated-lines")
     joined = docs.select(F.struct("*").alias("row")).join(repeated, F.col("row")[site].eqNullSafe(F.col("_site")), "left")
     own = F.split(F.col("row")[text], "\n")
     kept = F.filter(own, lambda line: (F.trim(line) == "") | ~F.array_contains("_repeated", _line_id(line)))
