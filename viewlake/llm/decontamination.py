@@ -1,17 +1,21 @@
 """Finds benchmark questions and answers that a training text repeats.
 
-The words of all benchmark windows form one Aho-Corasick automaton over word numbers;
-each text is scanned once, whatever the number of windows.
+Every window of 13 words holds a whole block of 7, if an item is cut into blocks from its
+beginning. So the blocks form one Aho-Corasick automaton over word numbers, of about one state per word of
+the benchmark, and each text is scanned once. Where a block occurs, the six words on either side
+tell whether a window does.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from itertools import repeat
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -42,18 +46,37 @@ class WindowIndex:
     """The automaton over the windows of some items. ``items`` holds (item id, text) pairs."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+        self.window, self.block = window, (window + 1) // 2
         self.numbers: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str | None]] = {}
-        for item_id, text in items:
-            own = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text))
-            for i in range(max(1, len(own) - window + 1)) if own else ():
-                owners.setdefault(own[i : i + window], set()).add(item_id)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for key, ids in owners.items():
-            self.automaton.add_word(key, (len(key), ids))
-        if owners:
+        self.ids = [item_id for item_id, _ in items]
+        places: dict[tuple[int, ...], list[int]] = {}
+        gap = array("i", [-1] * window)
+        benchmark, begins = array("i", gap), []
+        for _, text in items:
+            own = array("i", (self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text)))
+            begins.append(len(benchmark))
+            # An item shorter than a window is found whole.
+            size = self.block if len(own) >= window else len(own)
+            for i in range(0, len(own) - size + 1, size) if own else ():
+                places.setdefault(tuple(own[i : i + size]), []).append(begins[-1] + i)
+            benchmark += own + gap
+        self.benchmark, self.begins = np.array(benchmark), np.array(begins)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        self.sizes, ends = array("i"), array("q", [0])
+        for number, (key, found) in enumerate(places.items()):
+            self.automaton.add_word(key, number)
+            self.sizes.append(len(key))
+            ends.append(ends[-1] + len(found))
+        self.ends = ends
+        self.places = np.fromiter((p for found in places.values() for p in found), dtype=np.int64, count=ends[-1])
+        self.empty = not places
+        if places:
             self.automaton.make_automaton()
-        self.empty = not owners
+
+    def _around(self, text: np.ndarray, at: int, places: np.ndarray, step: int) -> np.ndarray:
+        """How many words before (``step`` -1) or after a block the text at ``at`` shares with the benchmark at each place, up to those of a window."""
+        away = step * np.arange(1, self.window - self.block + 1)
+        return np.logical_and.accumulate(self.benchmark[places[:, None] + away] == text[at + away], axis=1).sum(axis=1)
 
     def find(self, text: str | None) -> tuple[int, set[int], set[str]]:
         """The number of words, the places of words within a window, and the items those windows belong to."""
@@ -61,9 +84,27 @@ class WindowIndex:
         hits: set[int] = set()
         items: set[str | None] = set()
         if own and not self.empty:
-            for end, (length, ids) in self.automaton.iter(tuple(map(self.numbers.get, own, repeat(0)))):
-                hits.update(range(end + 1 - length, end + 1))
-                items |= ids
+            numbers = tuple(map(self.numbers.get, own, repeat(0)))
+            padded = None
+            for end, key in self.automaton.iter(numbers):
+                size, places = self.sizes[key], self.places[self.ends[key] : self.ends[key + 1]]
+                start = end + 1 - size
+                owners = np.searchsorted(self.begins, places, side="right") - 1
+                # A short item ends where its words do; a block of a long one is a part of a window.
+                whole = (self.benchmark[places - 1] == -1) & (self.benchmark[places + size] == -1)
+                if whole.any():
+                    hits.update(range(start, end + 1))
+                    items.update(self.ids[i] for i in np.unique(owners[whole]))
+                if size == self.block and not whole.all():
+                    if padded is None:
+                        padded = np.zeros(len(own) + 2 * self.window, dtype=np.int32)
+                        padded[self.window : -self.window] = numbers
+                    before = self._around(padded, start + self.window, places, -1)
+                    after = self._around(padded, end + self.window, places + size - 1, 1)
+                    found = before + after + size >= self.window
+                    for left, right in {(int(x), int(y)) for x, y in zip(before[found], after[found])}:
+                        hits.update(range(start - left, end + 1 + right))
+                    items.update(self.ids[i] for i in np.unique(owners[found]))
         return len(own), hits, {x for x in items if x is not None}
 
 
