@@ -36,7 +36,7 @@ PLACE_BITS = np.uint64(21)
 PLACE = np.uint64((1 << 21) - 1)
 # Bytes of strings that are sorted together, beside the last group, which is not cut.
 SORT_BYTES = 1 << 19
-# Groups with more bytes than this are not sorted; their windows are counted one by one.
+# Groups whose different strings have more bytes than this are not sorted; their windows are counted one by one.
 GROUP_BYTES = 1 << 21
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
@@ -257,10 +257,13 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, grou
 
     # Copies of a text have the same spans, so they are counted and looked at once.
     places = stage_table(texts.mapInArrow(cut, WINDOWS).groupBy("text_id", "start", "bytes", "gram", "string").count(), "passages")
-    grams = places.groupBy("gram").agg(F.sum("count").alias("total"), (F.sum("bytes") > group_bytes).alias("large")).where("total > 1").select("gram", "large")
+    grams = places.groupBy("gram").agg(F.sum("count").alias("total")).where("total > 1").select("gram")
     shared = stage_table(places.join(grams, "gram"), "shared-passages")
-    wanted = shared.groupBy("gram", "string", "bytes", "large").agg(F.sum("count").alias("n"), F.min("text_id").alias("text_id"), F.min_by("start", "text_id").alias("start"))
-    content = texts.dropDuplicates(["text_id"]).join(wanted, "text_id").select("gram", "string", "bytes", "n", F.expr("substring(cast(text as binary), start + 1, bytes)").alias("content"), "large")
+    wanted = stage_table(shared.groupBy("gram", "string", "bytes").agg(F.sum("count").alias("n"), F.min("text_id").alias("text_id"), F.min_by("start", "text_id").alias("start")), "different-passages")
+    # A group is as large as its different strings, however many texts hold each.
+    large = wanted.groupBy("gram").agg(F.sum("bytes").alias("total")).where(F.col("total") > group_bytes).select("gram", F.lit(True).alias("large"))
+    sized = wanted.join(large, "gram", "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    content = texts.dropDuplicates(["text_id"]).join(sized, "text_id").select("gram", "string", "bytes", "n", F.expr("substring(cast(text as binary), start + 1, bytes)").alias("content"), "large")
     dealt = content.repartition("gram", F.when(F.col("large"), F.col("string"))).sortWithinPartitions("large", "gram")
     found = stage_table(dealt.mapInArrow(_find_repeats(length), REPEATS), "repeated-strings")
     columns = ["gram", "string", "bytes", "first", "last"]
