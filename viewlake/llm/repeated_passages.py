@@ -257,7 +257,8 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, grou
 
     # Copies of a text have the same spans, so they are counted and looked at once.
     places = stage_table(texts.mapInArrow(cut, WINDOWS).groupBy("text_id", "start", "bytes", "gram", "string").count(), "passages")
-    grams = places.groupBy("gram").agg(F.sum("count").alias("total")).where("total > 1").select("gram")
+    # Written out, so that the join after it is one of two plain tables, of which Spark can split a common gram's rows.
+    grams = stage_table(places.groupBy("gram").agg(F.sum("count").alias("total")).where("total > 1").select("gram"), "shared-grams")
     shared = stage_table(places.join(grams, "gram"), "shared-passages")
     wanted = stage_table(shared.groupBy("gram", "string", "bytes").agg(F.sum("count").alias("n"), F.min("text_id").alias("text_id"), F.min_by("start", "text_id").alias("start")), "different-passages")
     # A group is as large as its different strings, however many texts hold each.
