@@ -36,10 +36,13 @@ def _word_pairs(lines: Column) -> Column:
 
 
 def _often(pages: Column, max_share: float) -> Column:
-    """Whether a line on two or more ``pages`` of ``total`` stands on a larger share: the lower end of Wilson's interval."""
+    """Whether a line on ``pages`` of ``total`` stands on a larger share: the lower end of Wilson's interval.
+
+    Two pages may be versions of one, or quote each other, so it takes three to make a common line.
+    """
     n, z = F.col("total"), CONFIDENCE
     least = (pages + z * z / 2 - z * F.sqrt(F.greatest(pages * (n - pages) / n, F.lit(0)) + z * z / 4)) / (n + z * z)
-    return (pages >= 2) & (least > max_share)
+    return (pages >= 3) & (least > max_share)
 
 
 def _with_site(pages: DataFrame, sites: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, max_share: float =
     """
     pages = docs.select(F.col(site).alias("_site"), F.xxhash64(text).alias("page"), F.col(text).alias("text")).where("text is not null")
     lines = pages.select("_site", "page", F.explode(F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), _line_id))).alias("line"))
-    on_pages = lines.distinct().groupBy("_site", "line").agg(F.count("*").alias("pages")).where("pages > 1")
+    on_pages = lines.distinct().groupBy("_site", "line").agg(F.count("*").alias("pages")).where("pages > 2")
     totals = pages.select("_site", "page").distinct().groupBy("_site").agg(F.count("*").alias("total"))
     often = stage_table(_with_site(on_pages, totals).where(_often(F.col("pages"), max_share)), "frequent-lines")
     copies = _lines_on_copies(pages, often).select(F.col("_site").alias("_of"), F.col("line").alias("_line"), "copies")
