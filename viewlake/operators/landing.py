@@ -57,6 +57,8 @@ RAW_RECORD = T.StructType(
 # An integer, optionally written with a zero fraction (12, -1, 12.0).
 INTEGER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE]\+?[0-9]+)?\z"
 
+PLAIN_INTEGER = r"^-?[0-9]{1,18}\z"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -125,7 +127,8 @@ def as_integer(text: str | Column) -> Column:
     """A number or quoted number that is an integer (a zero fraction allowed); otherwise null."""
     t = _col(text)
     number = F.when(t.rlike(INTEGER_TEXT), t.try_cast("decimal(38,10)"))
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
+    # Nearly all numbers are plain digits, which need no decimal arithmetic.
+    return F.when(t.rlike(PLAIN_INTEGER), t.try_cast("bigint")).otherwise(F.when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def classified(lines: DataFrame) -> DataFrame:
