@@ -24,6 +24,17 @@ def test_failed_write_leaves_the_old_table(spark, workdir):
     with pytest.raises(Exception, match="stop"):
         replace_parquet(broken, table)
     assert ids(spark.read.parquet(table)) == [0, 1, 2]
+    assert os.listdir(workdir) == ["table"]
+
+
+def test_a_result_that_cannot_be_written_costs_no_earlier_copy(spark, workdir):
+    table = f"{workdir}/table"
+    for n in (2, 3):
+        replace_parquet(spark.range(n), table)
+    with pytest.raises(Exception, match="duplicate|DUPLICATE|COLUMN_ALREADY_EXISTS"):
+        replace_parquet(spark.range(2).select("id", "id"), table)
+    assert [ids(spark.read.parquet(t)) for t in (table, f"{table}.previous")] == [[0, 1, 2], [0, 1]]
+    assert sorted(os.listdir(workdir)) == ["table", "table.previous"]
 
 
 def test_interrupted_swap_is_undone(spark, workdir):

@@ -112,12 +112,16 @@ def replace_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = No
     replaced = restore_table(spark, uri)
     previous, following = target.suffix(".previous"), target.suffix(f".next-{uuid.uuid4().hex}")
     # Under a name of its own, the old copy is out of reach of another run.
-    if fs.exists(previous) and not fs.rename(previous, following):
+    reused = fs.exists(previous)
+    if reused and not fs.rename(previous, following):
         raise OSError(f"cannot take over the earlier copy of {uri}")
     try:
         df.write.mode("overwrite").parquet(following.toString(), partitionBy=partition_by)
     except Exception:
-        remove_own_folder(spark, following.toString())
+        if reused:
+            fs.rename(following, previous)
+        else:
+            remove_own_folder(spark, following.toString())
         raise
     if replaced and not fs.rename(target, previous):
         raise OSError(f"cannot set aside the table at {uri}")
