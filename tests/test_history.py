@@ -61,6 +61,16 @@ def test_thinning_the_feed(spark, data_dir, workdir):
     assert 0 < thinned.count() < snaps.count() / 2
 
 
+def test_repeated_reports_of_a_day_are_dropped_before_the_shuffle(spark):
+    # 40 captures say the same of one day, the last without a readable time; one says more.
+    rows = [snap("a", f"2024-02-{i % 28 + 1:02d}" if i < 39 else None, ("2024-01-01", 5, 1)) for i in range(40)]
+    rows.append(snap("a", "2024-02-09", ("2024-01-01", 6, 1)))
+    snaps = spark.createDataFrame(rows, SNAPSHOT)
+    assert history._captured_maxima(snaps, capture_time()).count() == 2
+    time = dt.datetime(2024, 2, 9, 1, 2, 3, 4)
+    assert table(history.daily_history(snaps)) == [("a", dt.date(2024, 1, 1), 5, 1, None, time), ("a", dt.date(2024, 1, 1), 6, 1, time, None)]
+
+
 def test_compacted_lines_curate_as_their_source(spark, data_dir, workdir):
     lines = snapshot_lines(spark, f"{data_dir}/sf0.001")
     report = compact_lines(lines, f"{workdir}/lines")

@@ -1,7 +1,8 @@
 """How the curated daily table came to be: its state at past moments, and what that says about rules and raw data.
 
-All of these start from the largest values per repo, day and capture time, one map-side aggregate
-over the feed. What follows works on one repo day, or on a repo's days, at a time.
+Most captures repeat what earlier ones said about a day. So all of these start from the different
+pairs of values that were reported of each repo day, each with one capture: a map-side aggregate that leaves
+a few rows per repo day, however often it was captured.
 """
 
 from __future__ import annotations
@@ -9,19 +10,28 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.dates import capture_day, capture_time, day_of
-from viewlake.operators.curate import daily_metrics, max_per_day
+from viewlake.operators.curate import max_per_day
 
 RECORD = ("timestamp", "utcisonow", "repo", "path", "stats")
 
 
+def _reports(snapshots: DataFrame, mark: Column) -> GroupedData:
+    """The different pairs of values reported of each repo day, to be aggregated over the ``mark`` of their snapshots."""
+    seen = snapshots.select(mark.alias("mark"), "repo", F.inline("stats.views"))
+    return seen.select("mark", "repo", day_of("timestamp").alias("date"), "count", "uniques").groupBy("repo", "date", "count", "uniques")
+
+
 def _captured_maxima(snapshots: DataFrame, captured: Column) -> DataFrame:
-    """``repo, date, captured, count, uniques``: what the captures of one time say about one day."""
-    seen = snapshots.select(captured.alias("captured"), "repo", F.inline("stats.views"))
-    return max_per_day(seen.select("captured", "repo", day_of("timestamp").alias("date"), "count", "uniques"), ("repo", "date", "captured"))
+    """``repo, date, captured, count, uniques``: the largest values that captures of one time were the first to report of one day.
+
+    A pair of values counts when it was first captured (null, if ever without a time, is earliest). Its repeats change no maximum up to a time.
+    """
+    first = F.when(F.count("mark") == F.count("*"), F.min("mark"))
+    return max_per_day(_reports(snapshots, captured).agg(first.alias("captured")), ("repo", "date", "captured"))
 
 
 def daily_history(snapshots: DataFrame) -> DataFrame:
