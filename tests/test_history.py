@@ -71,6 +71,15 @@ def test_repeated_reports_of_a_day_are_dropped_before_the_shuffle(spark):
     assert table(history.daily_history(snaps)) == [("a", dt.date(2024, 1, 1), 5, 1, None, time), ("a", dt.date(2024, 1, 1), 6, 1, time, None)]
 
 
+def test_neighbouring_days_name_the_same_snapshots(spark, workdir, monkeypatch):
+    """Of snapshots that all tell the same of their 15 days, few need to be compared."""
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    rows = [snap("a", str(day), *((str(day - dt.timedelta(days=i)), 7, 3) for i in range(15))) for day in days]
+    monkeypatch.setattr(history, "scratch_dir", lambda *_: f"{workdir}/few")
+    assert history.thin_snapshots(spark.createDataFrame(rows, SNAPSHOT)).count() < 30
+    assert spark.read.parquet(f"{workdir}/few").count() < 40
+
+
 def test_compacted_lines_curate_as_their_source(spark, data_dir, workdir):
     lines = snapshot_lines(spark, f"{data_dir}/sf0.001")
     report = compact_lines(lines, f"{workdir}/lines")

@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.dates import capture_day, capture_time, day_of
 from viewlake.operators.curate import max_per_day
+from viewlake.session import scratch_dir
 
 RECORD = ("timestamp", "utcisonow", "repo", "path", "stats")
+# Stands for an unreadable day among the numbers of days; the year 9999 ends before it.
+NO_DAY = 10_000_000
 
 
 def _reports(snapshots: DataFrame, mark: Column) -> GroupedData:
@@ -80,38 +84,39 @@ def proposed_rules(snapshots: DataFrame, first: dt.date, last: dt.date) -> DataF
 def thin_snapshots(snapshots: DataFrame) -> DataFrame:
     """A few of the snapshots that curate to the same daily table, none of which can be spared.
 
-    First each repo day names one snapshot with its largest count and one with its largest uniques, the
-    latest if several have it, so that a snapshot serves many days. That leaves at most two per repo day.
-    Of these, those are dropped whose values others hold as well.
+    First each repo day names one snapshot with its largest count and one with its largest uniques. If several
+    have it, their order decides, which is that of a hash: neighbouring days, most of whose snapshots are the same, then
+    mostly name the same one. The few named are staged with a number each, and those are dropped whose values others hold as well.
     """
-    identified = snapshots.select(F.sha2(F.to_json(F.struct(*RECORD)), 256).alias("id"), *RECORD)
-    order = F.coalesce(capture_time().cast("string"), F.lit(""))
-    seen = identified.select(F.struct(order.alias("captured"), "id").alias("record"), "repo", F.inline("stats.views")).withColumn("date", day_of("timestamp"))
-    named = seen.groupBy("repo", "date").agg(*(F.max(F.struct(F.col(c), F.col("record"))).alias(c) for c in ("count", "uniques")))
-    largest = named.select(F.col("repo").alias("of_repo"), F.col("date").alias("on_date"), F.col("count.count").alias("most_count"), F.col("uniques.uniques").alias("most_uniques"))
-    chosen = named.select(F.explode(F.array("count.record.id", "uniques.record.id")).alias("id")).distinct()
-    few = identified.join(chosen, "id", "left_semi").dropDuplicates(["id"])
+    ordered = snapshots.select(F.xxhash64(*RECORD).alias("order"), *RECORD)
+    reports = _reports(ordered, F.col("order")).agg(F.max("mark").alias("order"))
+    named = reports.groupBy("repo", "date").agg(*(F.max(F.struct(c, "order")).alias(c) for c in ("count", "uniques")))
+    chosen = named.select(F.explode(F.array("count.order", "uniques.order")).alias("order")).distinct()
+    numbered = ordered.join(chosen, "order", "left_semi").select(F.monotonically_increasing_id().alias("id"), *RECORD)
+    staged_uri = scratch_dir(snapshots.sparkSession, "thinning")
+    numbered.write.mode("errorifexists").parquet(staged_uri)
+    few = snapshots.sparkSession.read.schema(numbered.schema).parquet(staged_uri)
 
     # What each of the few is needed for: a value of a repo day that the table keeps, or a day without any value.
     held = few.select("id", "repo", F.inline("stats.views")).select("id", "repo", day_of("timestamp").alias("date"), "count", "uniques")
-    both = held.join(largest, F.col("of_repo").eqNullSafe(F.col("repo")) & F.col("on_date").eqNullSafe(F.col("date")))
-    uses = F.filter(
-        F.array(*(F.when(F.col(c) == F.col(f"most_{c}"), c) for c in ("count", "uniques")), F.when(F.coalesce("most_count", "most_uniques").isNull(), "day")),
-        lambda use: use.isNotNull(),
-    )
-    needs = both.select("repo", "id", "date", F.explode(uses).alias("use")).distinct()
-    return few.join(needs.groupBy("repo").applyInPandas(_indispensable, "id string"), "id", "left_semi").select(*RECORD)
+    of_day = Window.partitionBy("repo", "date")
+    both = held.select("*", *(F.max(c).over(of_day).alias(f"most_{c}") for c in ("count", "uniques")))
+    uses = [F.col("count") == F.col("most_count"), F.col("uniques") == F.col("most_uniques"), F.coalesce("most_count", "most_uniques").isNull()]
+    day = F.coalesce(F.unix_date("date"), F.lit(NO_DAY))
+    numbers = F.array_compact(F.array(*(F.when(use, day * len(uses) + i) for i, use in enumerate(uses))))
+    needs = both.select("repo", "date", "id", F.explode(numbers).alias("use")).distinct().drop("date")
+    return few.join(needs.groupBy("repo").applyInPandas(_indispensable, "id long"), "id", "left_semi").select(*RECORD)
 
 
 def _indispensable(needs: pd.DataFrame) -> pd.DataFrame:
     """Drops one repo's snapshots in turn whose every use another one left serves too."""
-    needs = needs.assign(use=needs.groupby(["date", "use"], dropna=False).ngroup())
-    servers = needs["use"].value_counts().to_dict()
+    uses = np.unique(needs["use"], return_inverse=True)[1][np.argsort(needs["id"], kind="stable")]
+    records, sizes = np.unique(needs["id"], return_counts=True)
+    servers = np.bincount(uses)
     kept = []
-    for record, uses in needs.groupby("id")["use"]:
-        if all(servers[use] > 1 for use in uses):
-            for use in uses:
-                servers[use] -= 1
+    for record, served in zip(records, np.split(uses, np.cumsum(sizes)[:-1]), strict=True):
+        if (servers[served] > 1).all():
+            servers[served] -= 1
         else:
             kept.append(record)
-    return pd.DataFrame({"id": kept}, dtype=str)
+    return pd.DataFrame({"id": kept}, dtype="int64")
