@@ -76,6 +76,20 @@ def test_hidden_folders_are_read(spark, workdir):
     assert sorted(r["repo"] for r in scan_json_recursive(spark, f"{workdir}/raw").collect()) == ["_own/a/.b", "org/.github", "org/x"]
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, workdir):
+    for i in range(60):
+        os.makedirs(f"{workdir}/raw/r{i}")
+        with open(f"{workdir}/raw/r{i}/views.json", "w") as f:
+            f.write('{"repo": "r"}\n')
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("listing", "listing")
+    found = scan_json_recursive(spark, f"{workdir}/raw")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert found.count() == 60
+
+
 def test_commands_must_be_named():
     assert main([]) == 2
     assert main(["/raw", "/curated"]) == 2
