@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -80,6 +81,25 @@ def test_neighbouring_days_name_the_same_snapshots(spark, workdir, monkeypatch):
     assert spark.read.parquet(f"{workdir}/few").count() < 40
 
 
+def exchanges(df):
+    """How the plan of ``df`` deals out its rows, outermost first."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_the_few_are_compared_within_their_repo(spark):
+    """Their days are unnested after the shuffle, which serves the comparison by day and by repo."""
+    snaps = spark.createDataFrame([snap("a", "2024-01-01", ("2024-01-01", 1, 1))], SNAPSHOT)
+    assert [keys for keys in exchanges(history.thin_snapshots(snaps)) if keys != "id"] == ["repo"]
+
+
+def test_thinning_odd_snapshots(spark, workdir):
+    twice = snap("a", "2024-01-01", ("2024-01-01", 5, 1), ("2024-01-01", 5, 1), ("2024-01-01", 3, None))
+    rows = [twice, twice, snap(None, "2024-01-02", None), snap("b", None, None, ("2024-01-01", None, None)), snap("b", None, ("2024-01-01", 0, None))]
+    thinned = thin_to(spark.createDataFrame(rows, SNAPSHOT), f"{workdir}/thin")
+    assert table(thinned) == table(spark.createDataFrame(rows[1:], SNAPSHOT))
+
+
 def test_compacted_lines_curate_as_their_source(spark, data_dir, workdir):
     lines = snapshot_lines(spark, f"{data_dir}/sf0.001")
     report = compact_lines(lines, f"{workdir}/lines")

@@ -98,25 +98,35 @@ def thin_snapshots(snapshots: DataFrame) -> DataFrame:
     few = snapshots.sparkSession.read.schema(numbered.schema).parquet(staged_uri)
 
     # What each of the few is needed for: a value of a repo day that the table keeps, or a day without any value.
-    held = few.select("id", "repo", F.inline("stats.views")).select("id", "repo", day_of("timestamp").alias("date"), "count", "uniques")
+    # They are dealt out by repo before their days are unnested: each is shuffled once, and all that follows stays within its repo.
+    views = few.select("id", "repo", "stats.views").repartition("repo")
+    held = views.select("id", "repo", F.inline("views")).select("id", "repo", day_of("timestamp").alias("date"), "count", "uniques")
     of_day = Window.partitionBy("repo", "date")
     both = held.select("*", *(F.max(c).over(of_day).alias(f"most_{c}") for c in ("count", "uniques")))
-    uses = [F.col("count") == F.col("most_count"), F.col("uniques") == F.col("most_uniques"), F.coalesce("most_count", "most_uniques").isNull()]
-    day = F.coalesce(F.unix_date("date"), F.lit(NO_DAY))
-    numbers = F.array_compact(F.array(*(F.when(use, day * len(uses) + i) for i, use in enumerate(uses))))
-    needs = both.select("repo", "date", "id", F.explode(numbers).alias("use")).distinct().drop("date")
+    uses = {
+        "for_count": F.col("count") == F.col("most_count"),
+        "for_uniques": F.col("uniques") == F.col("most_uniques"),
+        "for_day": F.coalesce("most_count", "most_uniques").isNull(),
+    }
+    day = F.coalesce(F.unix_date("date"), F.lit(NO_DAY)).alias("day")
+    needs = both.select("repo", "id", day, *(F.coalesce(use, F.lit(False)).alias(name) for name, use in uses.items())).where(" or ".join(uses))
     return few.join(needs.groupBy("repo").applyInPandas(_indispensable, "id long"), "id", "left_semi").select(*RECORD)
 
 
 def _indispensable(needs: pd.DataFrame) -> pd.DataFrame:
-    """Drops one repo's snapshots in turn whose every use another one left serves too."""
-    uses = np.unique(needs["use"], return_inverse=True)[1][np.argsort(needs["id"], kind="stable")]
-    records, sizes = np.unique(needs["id"], return_counts=True)
-    servers = np.bincount(uses)
+    """Drops one repo's snapshots in turn whose every use another one left serves too.
+
+    A row says which uses a snapshot has on a day; a snapshot may list a day more than once.
+    """
+    rows, kinds = np.nonzero(needs[["for_count", "for_uniques", "for_day"]].to_numpy())
+    records, record = np.unique(needs["id"].to_numpy()[rows], return_inverse=True)
+    servers, use = np.unique(needs["day"].to_numpy()[rows] * 3 + kinds, return_inverse=True)
+    record, use = np.divmod(np.unique(record * len(servers) + use), len(servers))
+    servers = np.bincount(use)
     kept = []
-    for record, served in zip(records, np.split(uses, np.cumsum(sizes)[:-1]), strict=True):
+    for i, served in enumerate(np.split(use, np.cumsum(np.bincount(record))[:-1])):
         if (servers[served] > 1).all():
             servers[served] -= 1
         else:
-            kept.append(record)
+            kept.append(records[i])
     return pd.DataFrame({"id": kept}, dtype="int64")
