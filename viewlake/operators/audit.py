settle_lag: shuffle each snapshot once, not once per day it reports

Symptom: settle_lag wrote and read 380 MB of shuffle data for 0.05 GB of input.
Evidence: Every reported day of every snapshot was shuffled as a row of its own: 15.6 million rows from 1.06 million snapshots. Counting the different captures of a day then kept one hash entry per day and capture, up to 554 MB in a task.
Fix: Shuffle whole snapshots by repo and month of capture, with only their days and counts. Captures are numbered there and counted as bits, and only one row or so per repo day and month goes into a second shuffle.
Effect: at 1 GB of input CPU 809 -> 523 s, shuffle 4.99 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.50 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 772 -> 1745 MB; at 6 GB of input CPU 4606 -> 2060 s, shuffle 30.17 -> 7.78 GB, spill 0.52 -> 0.07 GB, read 2.81 -> 3.01 GB, longest task 56 -> 28 s, peak JVM execution memory of a task 2643 -> 1913 MB; with hot keys, at 1 GB of input CPU 807 -> 481 s, shuffle 4.55 -> 1.24 GB, spill 0.00 -> 0.04 GB, read 0.47 -> 0.50 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 906 -> 2684 MB.

@@ -161,12 +161,32 @@ def revision_summary(snapshots: DataFrame) -> DataFrame:
     ).withColumn("revised", F.col("versions") > 1)
 
 
-def _timed_elements(snapshots: DataFrame) -> DataFrame:
-    """Elements of snapshots with a repo and a capture time: repo, ct, date, count, uniques."""
+def _timed_elements(snapshots: DataFrame, by_month: bool = False) -> DataFrame:
+    """Elements of snapshots with a repo and a capture time: repo, ct, date, count, uniques.
+
+    With ``by_month`` they come from :func:`_numbered_captures`: repo, ct, month, nth, date, count.
+    """
     s = snapshots.select("repo", capture_time().alias("ct"), "stats").where(F.col("repo").isNotNull() & F.col("ct").isNotNull())
-    return elements(s, "repo", "ct").select(
-        "repo", "ct", day_of("e.timestamp").alias("date"), F.col("e.count").alias("count"), F.col("e.uniques").alias("uniques")
-    ).where(F.col("date").isNotNull())
+    if by_month:
+        carried = ("repo", "ct", "month", "nth")
+        timed = elements(_numbered_captures(s), *carried).select(*carried, "e.date", "e.count")
+    else:
+        timed = elements(s, "repo", "ct").select(
+            "repo", "ct", day_of("e.timestamp").alias("date"), F.col("e.count").alias("count"), F.col("e.uniques").alias("uniques")
+        )
+    return timed.where(F.col("date").isNotNull())
+
+
+def _numbered_captures(timed: DataFrame) -> DataFrame:
+    """Snapshots brought together by repo and ``month`` of capture, whose different capture times are numbered from 1 (``nth``).
+
+    Each snapshot is shuffled once, whole, and not once per day that it reports. Only days and counts go along, in two
+    arrays side by side, which take less room than an array of structs.
+    """
+    month = F.trunc("ct", "month").alias("month")
+    slim = timed.select("repo", "ct", month, F.transform("stats.views.timestamp", day_of).alias("date"), F.col("stats.views.count").alias("count"))
+    numbered = slim.withColumn("nth", F.dense_rank().over(Window.partitionBy("repo", "month").orderBy("ct")))
+    return numbered.select("repo", "ct", "month", "nth", F.struct(F.arrays_zip("date", "count").alias("views")).alias("stats"))
 
 
 def latest_wins_divergence(snapshots: DataFrame) -> DataFrame:
@@ -263,21 +283,22 @@ def select_version(snapshots: DataFrame) -> DataFrame:
 def settle_lag(snapshots: DataFrame) -> DataFrame:
     """Per repo day: when the curated maximum view count was first reported.
 
-    The elements are shuffled once on (repo, date); both aggregation levels
-    reuse that partitioning, so there is no second exchange.
+    The captures that report a day are kept as the bits of a number per 64 captures of a month, so
+    one that comes twice counts once. A capture lies in one month, so the months' numbers of captures add up.
     """
-    e = _timed_elements(snapshots).repartition("repo", "date")
-    per_capture = e.groupBy("repo", "date", "ct").agg(F.max("count").alias("mc"))
-    g = per_capture.groupBy("repo", "date").agg(
-        F.max("mc").alias("max_count"),
-        F.min(F.when(F.col("mc").isNotNull(), F.struct((-F.col("mc")).alias("neg"), "ct"))).alias("first"),
-        F.count(F.lit(1)).alias("captures"),
+    e = _timed_elements(snapshots, by_month=True)
+    values = e.groupBy("repo", "month", "date", "count", F.expr("nth div 64").alias("block")).agg(
+        F.min("ct").alias("ct"), F.bit_or(F.expr("shiftleft(1L, nth % 64)")).alias("seen")
     )
-    return g.where(F.col("max_count").isNotNull()).select(
-        "repo", "date", "max_count",
+    first = F.min(F.when(F.col("count").isNotNull(), F.struct((-F.col("count")).alias("neg"), "ct"))).alias("first")
+    blocks = values.groupBy("repo", "month", "date", "block").agg(first, F.bit_count(F.bit_or("seen")).alias("captures"))
+    g = blocks.groupBy("repo", "date").agg(F.min("first").alias("first"), F.sum("captures").alias("captures"))
+    return g.where(F.col("first").isNotNull()).select(
+        "repo", "date",
+        (-F.col("first.neg")).alias("max_count"),
         F.col("first.ct").alias("first_reported"),
         F.datediff(F.to_date(F.col("first.ct")), F.col("date")).cast("bigint").alias("lag_days"),
-        F.col("captures").cast("bigint").alias("captures"),
+        "captures",
     )
 
 
