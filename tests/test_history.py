@@ -100,6 +100,12 @@ def test_thinning_odd_snapshots(spark, workdir):
     assert table(thinned) == table(spark.createDataFrame(rows[1:], SNAPSHOT))
 
 
+def test_history_is_dealt_out_by_repo_day_once(spark):
+    """Values reported twice or more are dropped first; the maxima and the versions then share one shuffle."""
+    snaps = spark.createDataFrame([snap("a", "2024-01-01", ("2024-01-01", 1, 1))], SNAPSHOT)
+    assert exchanges(history.daily_history(snaps)) == ["repo, date", "repo, date, count, uniques"]
+
+
 def test_compacted_lines_curate_as_their_source(spark, data_dir, workdir):
     lines = snapshot_lines(spark, f"{data_dir}/sf0.001")
     report = compact_lines(lines, f"{workdir}/lines")

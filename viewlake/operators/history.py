daily_metrics_history: deal the values of a repo day out once

Symptom: daily_metrics_history wrote and read 312 MB of shuffle data for 0.05 GB of input.
Evidence: After dropping repeated values (121 MB) it shuffled nearly the same rows twice, by repo, day and capture time (95 MB) and then by repo and day (95 MB).
Fix: Shuffle them by repo and day once, which serves both the maxima per capture time and the versions. The first shuffle carries one flag instead of two counters for captures without a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 799 -> 737 s, shuffle 3.39 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 470 -> 705 MB; at 6 GB of input CPU 4170 -> 4260 s, shuffle 19.58 -> 12.80 GB, spill 3.90 -> 3.09 GB, read 5.26 -> 5.25 GB, longest task 87 -> 77 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 810 -> 803 s, shuffle 3.32 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 503 -> 772 MB.

@@ -33,9 +33,11 @@ def _captured_maxima(snapshots: DataFrame, captured: Column) -> DataFrame:
     """``repo, date, captured, count, uniques``: the largest values that captures of one time were the first to report of one day.
 
     A pair of values counts when it was first captured (null, if ever without a time, is earliest). Its repeats change no maximum up to a time.
+    The pairs are then dealt out by repo day, which serves these maxima and whatever a caller compares within a repo day.
     """
-    first = F.when(F.count("mark") == F.count("*"), F.min("mark"))
-    return max_per_day(_reports(snapshots, captured).agg(first.alias("captured")), ("repo", "date", "captured"))
+    first = F.when(F.bool_and(F.col("mark").isNotNull()), F.min("mark"))
+    pairs = _reports(snapshots, captured).agg(first.alias("captured")).repartition("repo", "date")
+    return max_per_day(pairs, ("repo", "date", "captured"))
 
 
 def daily_history(snapshots: DataFrame) -> DataFrame:
